@@ -59,3 +59,35 @@ def stream_landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.stream_landing_status(
         spark, tables_dir, f"{folder}/checkpoint", f"{folder}/result", file_glob=f"{LEDGER}.parquet"
     )
+
+
+# Reference SQL (DuckDB): each stream's final result equals these batch queries.
+_CURRENT = """
+WITH trips AS (
+    SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,
+           CAST(month(tpep_pickup_datetime) AS INTEGER) AS month
+    FROM taxi_trips
+)"""
+
+STREAM_MONTHLY_AVG_AMOUNT_SQL = f"""{_CURRENT}
+SELECT year, month, avg(total_amount) AS avg_total_amount
+FROM trips WHERE year = 2023 AND month BETWEEN 1 AND 5 GROUP BY year, month ORDER BY year, month"""
+
+STREAM_HOURLY_AVG_PASSENGERS_SQL = f"""{_CURRENT}
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, avg(passenger_count) AS avg_passenger_count
+FROM trips GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+STREAM_OUT_OF_PERIOD_COUNTS_SQL = f"""{_CURRENT}
+SELECT year, month, count(*) AS n FROM trips
+WHERE NOT coalesce(year = 2023 AND month BETWEEN 1 AND 5, false)
+GROUP BY year, month ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+
+STREAM_LANDING_STATUS_SQL = """
+WITH attempts AS (SELECT DISTINCT * FROM landing_ledger),
+last AS (SELECT url, max(attempted_at) AS t FROM attempts GROUP BY url)
+SELECT a.url, count(*) AS attempts, max(a.attempted_at) AS last_attempted_at,
+       CASE WHEN bool_or(a.attempted_at = last.t AND a.status = 'landed') THEN 'landed'
+            ELSE max(CASE WHEN a.attempted_at = last.t THEN a.status END) END AS last_status,
+       bool_or(a.status = 'landed') AS ever_landed
+FROM attempts a JOIN last USING (url)
+GROUP BY a.url"""
