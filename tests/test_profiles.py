@@ -82,3 +82,20 @@ def test_histogram_half_open_bins(spark):
     df = spark.createDataFrame([(-0.01,), (0.0,), (24.99,), (25.0,), (None,)], "total_amount double")
     rows = [tuple(r) for r in profile.histogram(df, "total_amount", 25).collect()]
     assert rows == [(-1, -25.0, 0.0, 1), (0, 0.0, 25.0, 2), (1, 25.0, 50.0, 1)]
+
+
+def test_correlation_matrix_agrees_with_one_aggregate_form(spark):
+    rng = random.Random(11)
+    # Made-up measures: a constant 0.1 column whose mean does not round-trip exactly, NULLs, a linear pair.
+    rows = []
+    for _ in range(400):
+        x = rng.uniform(-5, 5)
+        rows.append((0.1, x, None if rng.random() < 0.1 else 3 * x + rng.gauss(0, 1), rng.choice([None, 1.0, 2.0])))
+    df = spark.createDataFrame(rows, "k double, x double, y double, z double").repartition(7)
+    got = {(r.column_a, r.column_b): r.corr for r in profile.correlation_matrix(df, ["k", "x", "y", "z"]).collect()}
+    one = df.agg(*[profile.pearson(F.col(a), F.col(b)).alias(f"{a}{b}") for a, b in got]).first()
+    for (a, b), value in got.items():
+        if a == "k":
+            assert value is None
+        else:
+            assert math.isclose(value, one[f"{a}{b}"], rel_tol=1e-9)
