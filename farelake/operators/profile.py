@@ -3,8 +3,8 @@
 All statistics except exact quartiles come from one aggregate, folded per
 task before any shuffle.  Exact quartiles need the values in order; they
 are found without gathering a column into one task: values are counted,
-range-partitioned, and each value's rank is a running count within its
-range plus the counts of the ranges before it.
+range-partitioned and checkpointed, and each value's rank is a running
+count within its range plus the counts of the ranges before it.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelake.sources.checkpoints import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 _LABELS = ("p25", "p50", "p75")
 
@@ -83,8 +85,11 @@ def exact_quantiles(
     # Repeated values collapse per task before the shuffle.
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
-    # Contiguous value ranges; each range's offset is the count of the ranges before it.
-    ranged = counts.repartitionByRange("column_name", "value").withColumn("block", F.spark_partition_id())
+    # Contiguous value ranges, written once: both uses below must see the same
+    # split, and a range partitioner recomputed could sample different bounds.
+    ranged = materialize(
+        counts.repartitionByRange("column_name", "value").withColumn("block", F.spark_partition_id())
+    )
     block_sizes = ranged.groupBy("column_name", "block").agg(F.sum("cnt").alias("block_n"))
     before = Window.partitionBy("column_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sizes.select(
@@ -100,7 +105,7 @@ def exact_quantiles(
         .withColumn("start", F.col("end") - F.col("cnt"))
     )
 
-    totals = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    totals = block_sizes.groupBy("column_name").agg(F.sum("block_n").alias("n"))
     targets = totals.select(
         "column_name",
         F.inline(
