@@ -115,7 +115,7 @@ def _footer_signatures_on_executors(spark: SparkSession, paths: Sequence[str], r
 
 
 def _layouts(
-    spark: SparkSession, paths: Sequence[str], required: Sequence[str], driver_limit: int
+    spark: SparkSession, paths: Sequence[str], required: Sequence[str], driver_limit: int | None
 ) -> list[SchemaGroup]:
     """Group ``paths`` by the spelling and Spark type of each required column.
 
@@ -124,6 +124,8 @@ def _layouts(
     """
     if not paths:
         return []
+    if driver_limit is None:
+        driver_limit = DRIVER_FOOTER_LIMIT
     if len(paths) <= driver_limit:
         by_key: dict[tuple, list[str]] = {}
         for path in paths:
@@ -149,7 +151,7 @@ def schema_groups(
     spark: SparkSession,
     paths: Sequence[str],
     required: Sequence[str] = tuple(RAW_SCHEMA.fieldNames()),
-    driver_limit: int = DRIVER_FOOTER_LIMIT,
+    driver_limit: int | None = None,
 ) -> list[SchemaGroup]:
     """Group ``paths`` by layout; raise ``MissingColumnError`` naming a file that lacks a column."""
     groups = _layouts(spark, paths, required, driver_limit)
@@ -171,7 +173,10 @@ def scan_parquet_files(
 
 
 def read_unified(
-    spark: SparkSession, location: str | Sequence[str], schema: T.StructType = RAW_SCHEMA
+    spark: SparkSession,
+    location: str | Sequence[str],
+    schema: T.StructType = RAW_SCHEMA,
+    driver_limit: int | None = None,
 ) -> DataFrame:
     """All rows of all raw files as one table in ``schema``, duplicates kept.
 
@@ -181,7 +186,7 @@ def read_unified(
     without Parquet files gives an empty table with this schema.
     """
     paths = list_parquet_files(spark, location)
-    groups = schema_groups(spark, paths, schema.fieldNames())
+    groups = schema_groups(spark, paths, schema.fieldNames(), driver_limit)
     if not groups:
         return spark.createDataFrame([], schema)
     targets = {f.name: f.dataType for f in schema.fields}
@@ -203,7 +208,7 @@ def raw_schema_report(
     spark: SparkSession,
     location: str | Sequence[str],
     schema: T.StructType = RAW_SCHEMA,
-    driver_limit: int = DRIVER_FOOTER_LIMIT,
+    driver_limit: int | None = None,
 ) -> DataFrame:
     """Per file and required column: the type found, the target type and presence.
 
