@@ -33,7 +33,7 @@ def manifest_landing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the questions above.
+# The same questions in DuckDB SQL, for the tests.
 PENDING_FILES_SQL = """
 SELECT DISTINCT url FROM trip_manifest m
 WHERE NOT EXISTS (SELECT 1 FROM landing_ledger l WHERE l.url = m.url AND l.status = 'landed')"""

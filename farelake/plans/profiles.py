@@ -46,7 +46,7 @@ def measure_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.correlation_matrix(read_table(spark, tables_dir, CURRENT_DROP), HEAT_MAP_MEASURES)
 
 
-# Reference SQL (DuckDB) for the profiles above.
+# The same profiles in DuckDB SQL, for the tests.
 def _describe_sql(column: str) -> str:
     return f"""SELECT '{column}' AS column_name, count(x) AS n, count(*) - count(x) AS n_null,
        avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min,

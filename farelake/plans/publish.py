@@ -135,7 +135,7 @@ def reissue_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# The same results in DuckDB SQL, for the tests.
 _REISSUE_SQL = """
 reissue AS (
     SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,

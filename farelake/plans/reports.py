@@ -81,7 +81,7 @@ def pickup_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.select("tpep_pickup_datetime", hour_of(F.col("tpep_pickup_datetime")).alias("pickup_hour"))
 
 
-# Reference SQL (DuckDB) for each report above, over views named after the tables.
+# The same reports in DuckDB SQL, over views named after the tables; the tests compare the two.
 _PERIOD = "year = 2023 AND month BETWEEN 1 AND 5"
 
 MONTHLY_AVG_AMOUNT_SQL = f"""{CURATED_TRIPS_SQL}

@@ -61,7 +61,7 @@ def stream_landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): each stream's final result equals these batch queries.
+# DuckDB SQL that each stream's final result must equal.
 _CURRENT = """
 WITH trips AS (
     SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,

@@ -38,7 +38,7 @@ def curated_trips(spark: SparkSession, tables_dir: str, drops=REPORTED_DROPS) ->
     return curate_trips(raw_trips(spark, tables_dir, drops))
 
 
-# Reference SQL (DuckDB) of the unified and curated trips, over views named
+# DuckDB SQL of the unified and curated trips, over views named
 # after the tables.  The report constants below build on it; tests run them
 # and compare with the Spark jobs.
 _EXACT_TIME = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"

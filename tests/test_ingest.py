@@ -1,4 +1,4 @@
-"""Manifest and ledger questions: DuckDB oracles and hand-built edge rows."""
+"""Manifest and ledger questions: DuckDB SQL and hand-built edge rows."""
 
 from datetime import datetime
 from urllib.parse import urljoin
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_tables"])
-def test_ledger_question_matches_reference_sql(spark, request, folder, job, sql):
+def test_ledger_question_matches_duckdb_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables).collect(), duck(tables, sql))
 

@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_tables"])
-def test_profile_matches_reference_sql(spark, request, folder, job, sql):
+def test_profile_matches_duckdb_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables).collect(), duck(tables, sql))
 

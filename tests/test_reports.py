@@ -1,4 +1,4 @@
-"""Reports over the drops agree with reference SQL run by DuckDB on the same files."""
+"""Reports over the drops agree with DuckDB SQL on the same files."""
 
 import pytest
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job, sql, ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd_tables"])
-def test_report_matches_reference_sql(spark, request, folder, job, sql, ordered):
+def test_report_matches_duckdb_sql(spark, request, folder, job, sql, ordered):
     tables = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables).collect(), duck(tables, sql), ordered=ordered)
 
