@@ -203,54 +203,34 @@ def pearson(a: Column, b: Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_a, column_b, corr)`` for each unordered pair, in list order.
-
-    Two scans of plain sums, the textbook stable form: the first finds, for
-    each pair over the rows where both values are present, the count, the
-    means and the extremes; the second sums the centred products.  A pair
-    with fewer than two rows, or with ``min == max`` on either side, is
-    NULL, which catches a constant column exactly.  Plain sums keep the
-    aggregate inside generated code, where per-pair moment aggregates over
-    many pairs fall back to a far slower path.
+    """``(column_a, column_b, corr)`` for each unordered pair, in list order, in one scan.
+
+    Each row yields one ``(pair, x, y)`` row per pair where both values are
+    present, and a grouped aggregate keeps Welford-style co-moments per
+    pair.  Grouping keeps three small aggregates in generated code; one
+    aggregate per pair over many pairs falls back to a far slower path.
+    Each task folds its rows into one entry per pair before the shuffle.
+    A constant side has a co-moment of exactly zero, so its pair is NULL,
+    as is a pair with fewer than two rows; never NaN and never an error.
     """
     columns = list(columns)
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
     if not pairs:
         raise ValueError("correlation_matrix needs at least two columns")
-
-    def masked(a: str, b: str):
-        x, y = _as_double(a), _as_double(b)
-        both = x.isNotNull() & y.isNotNull()
-        return F.when(both, x), F.when(both, y)
-
-    first = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = masked(a, b)
-        first += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mx{i}"),
-            F.avg(y).alias(f"my{i}"),
-            (F.min(x) == F.max(x)).alias(f"cx{i}"),
-            (F.min(y) == F.max(y)).alias(f"cy{i}"),
+    per_pair = F.array(
+        *[
+            F.struct(F.lit(i).alias("pair"), _as_double(a).alias("x"), _as_double(b).alias("y"))
+            for i, (a, b) in enumerate(pairs)
         ]
-    # One row of per-pair moments: the centring constants of the second scan.
-    moments = df.agg(*first).first()
-
-    second, rows = [], []
-    for i, (a, b) in enumerate(pairs):
-        n, mx, my = moments[f"n{i}"], moments[f"mx{i}"], moments[f"my{i}"]
-        defined = n >= 2 and not moments[f"cx{i}"] and not moments[f"cy{i}"]
-        if defined:
-            x, y = masked(a, b)
-            dx, dy = x - F.lit(mx), y - F.lit(my)
-            second += [
-                F.sum(dx * dy).alias(f"sxy{i}"),
-                F.sum(dx * dx).alias(f"sxx{i}"),
-                F.sum(dy * dy).alias(f"syy{i}"),
-            ]
-            corr = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
-        else:
-            corr = F.lit(None).cast(T.DoubleType())
-        rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), corr.alias("corr")))
-    centred = df.agg(*second) if second else df.sparkSession.range(1)
-    return centred.select(F.inline(F.array(*rows)))
+    )
+    long = df.select(F.inline(per_pair)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long.groupBy("pair").agg(pearson(F.col("x"), F.col("y")).alias("corr"))
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string"
+    )
+    # ``names`` has one row per pair of the given columns.
+    return (
+        moments.join(F.broadcast(names), "pair", "right")
+        .orderBy("pair")
+        .select("column_a", "column_b", "corr")
+    )
