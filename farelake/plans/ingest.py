@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import ledger as ops
 from farelake.plans.tables import LEDGER, MANIFEST, read_table
+from farelake.plans.workspace import fresh_folder
+from farelake.sources.landing import attempts_of_run, record_attempts
 
 
 def resolved_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +62,14 @@ SELECT l.url,
        coalesce(t.attempts, 0) AS attempts,
        l.listed
 FROM listed l LEFT JOIN tried t USING (url)"""
+
+
+def recorded_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The given attempt history recorded as one run of a fresh ledger, read back by run."""
+    ledger_path = f"{fresh_folder(spark, 'ledger')}/ledger"
+    run_id = record_attempts(read_table(spark, tables_dir, LEDGER), ledger_path)
+    return attempts_of_run(spark, ledger_path, run_id)
+
+
+RECORDED_LEDGER_SQL = """
+SELECT url, file_name, status, bytes, error, attempted_at FROM landing_ledger"""

@@ -13,6 +13,7 @@ CASES = [
     (ingest.pending_files, ingest.PENDING_FILES_SQL),
     (ingest.ledger_latest_status, ingest.LEDGER_LATEST_STATUS_SQL),
     (ingest.manifest_landing_state, ingest.MANIFEST_LANDING_STATE_SQL),
+    (ingest.recorded_ledger, ingest.RECORDED_LEDGER_SQL),
 ]
 
 

@@ -25,6 +25,10 @@ CASES = [
     (raw.legacy_parse_failures, raw.LEGACY_PARSE_FAILURES_SQL),
     (raw.legacy_as_long, raw.LEGACY_AS_LONG_SQL),
     (raw.drop_schema_report, raw.DROP_SCHEMA_REPORT_SQL),
+    (raw.drop_file_scans, raw.DROP_FILE_SCANS_SQL),
+    (raw.current_five_columns, raw.CURRENT_FIVE_COLUMNS_SQL),
+    (raw.current_with_year_month, raw.CURRENT_WITH_YEAR_MONTH_SQL),
+    (raw.current_and_reissue, raw.CURRENT_AND_REISSUE_SQL),
 ]
 
 
