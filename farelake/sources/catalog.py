@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farelake.schema import PARTITION_KEYS
+from farelake.sources.curated import write_partitioned
 
 
 def _quote(identifier: str) -> str:
@@ -89,11 +90,6 @@ def replace_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """
     columns = spark.catalog.listColumns(name)
     keys = [c.name for c in columns if c.isPartition]
-    (
-        rows.select(*[c.name for c in columns])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(table_location(spark, name))
-    )
+    ordered = rows.select(*[c.name for c in columns])
+    write_partitioned(ordered, table_location(spark, name), keys, dynamic=True)
     recover_partitions(spark, name)

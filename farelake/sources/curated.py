@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.schema import CURATED_SCHEMA, PARTITION_KEYS
 
@@ -15,33 +16,72 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# A partition with fewer rows than this is gathered into few files by a rebalance.
+SMALL_PARTITION_ROWS = 2_000_000
+# Beyond this many small partitions the layout is fragmented anyway: rebalance everything.
+MAX_SMALL_PARTITIONS = 1000
+
+
+def _key_match(keys: Sequence[str], values: tuple) -> Column:
+    condition = F.lit(True)
+    for key, value in zip(keys, values):
+        condition = condition & F.col(key).eqNullSafe(F.lit(value))
+    return condition
+
+
+def balance_for_write(
+    df: DataFrame,
+    keys: Sequence[str],
+    balance: str = "auto",
+    small_partition_rows: int = SMALL_PARTITION_ROWS,
+) -> DataFrame:
+    """Arrange rows so a partitioned write makes few, well-sized files.
+
+    ``"none"``: each task writes its own files for the partitions it holds;
+    no shuffle.  ``"all"``: rebalance on the keys, so adaptive execution
+    cuts large partitions into advisory-sized writers and merges small ones.
+    ``"auto"``: count rows per key value first (one row per partition comes
+    back), write the large partitions where they are, and send only the
+    small ones through a rebalance.  Monthly drops already arrive by month,
+    so their large months need no shuffle, while the stray months that
+    every task holds a few rows of land in a few files instead of one per
+    task.
+    """
+    if balance == "none":
+        return df
+    if balance == "all":
+        return df.hint("rebalance", *keys)
+    if balance != "auto":
+        raise ValueError(f"unknown balance {balance!r}")
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    small = [tuple(row[k] for k in keys) for row in sizes if row["n"] < small_partition_rows]
+    if not small:
+        return df
+    if len(small) == len(sizes) or len(small) > MAX_SMALL_PARTITIONS:
+        return df.hint("rebalance", *keys)
+    is_small = F.lit(False)
+    for values in small:
+        is_small = is_small | _key_match(keys, values)
+    return df.where(~is_small).unionByName(df.where(is_small).hint("rebalance", *keys))
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     keys: Sequence[str] = PARTITION_KEYS,
     dynamic: bool = False,
-    balance: bool = False,
+    balance: str = "auto",
 ) -> None:
     """Write Parquet under ``path`` in one folder per key value, nested in key order.
 
     By default everything under ``path`` is replaced.  With ``dynamic`` only
     the partitions that receive rows are replaced and all other folders are
     left untouched.  NULL keys go to the ``__HIVE_DEFAULT_PARTITION__``
-    folder and read back as NULL.
-
-    Each task writes one file per partition it holds, so input that already
-    arrives by month (one drop per month) writes few files without a
-    shuffle.  ``balance`` adds a rebalancing shuffle on the keys first, for
-    input that mixes months in every task; adaptive execution then splits a
-    large month across several writers.
+    folder and read back as NULL.  ``balance`` chooses how rows reach the
+    writers; see ``balance_for_write``.
     """
-    if balance:
-        df = df.hint("rebalance", *keys)
-    writer = df.write.mode("overwrite").partitionBy(*keys)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
+    writer = balance_for_write(df, keys, balance).write.mode("overwrite").partitionBy(*keys)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 
 
