@@ -76,3 +76,39 @@ def test_table_ddl_orders_keys_last(spark):
     ddl = catalog.table_ddl("db.t", "/x/y", CURATED_SCHEMA)
     assert ddl.startswith("CREATE TABLE IF NOT EXISTS `db`.`t` (`VendorID` int")
     assert "PARTITIONED BY (`year`, `month`)" in ddl and "tpep_" not in ddl
+
+
+def test_scan_by_path_prunes_partitions(spark, sf0001, capsys):
+    _, path = publish._published(spark, sf0001, "prune")
+    scan_curated(spark, path).where("year = 2023 AND month = 3").explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
+
+
+def _partition_files(root):
+    found = {}
+    for folder, _, names in os.walk(root):
+        for n in names:
+            if n.endswith(".parquet"):
+                full = os.path.join(folder, n)
+                found[full] = os.stat(full).st_mtime_ns
+    return found
+
+
+def test_replace_leaves_other_partitions_untouched(spark, sf001):
+    table, path = publish._published(spark, sf001, "replace-untouched")
+    local = path[len("file:") :] if path.startswith("file:") else path
+    before = _partition_files(local)
+    reissue = publish.reissued_months(spark, sf001)
+    touched = {
+        (f"year={r.year}" if r.year is not None else "year=__HIVE_DEFAULT_PARTITION__",
+         f"month={r.month}" if r.month is not None else "month=__HIVE_DEFAULT_PARTITION__")
+        for r in reissue.select("year", "month").distinct().collect()
+    }
+    catalog.replace_partitions(spark, table, reissue)
+    after = _partition_files(local)
+    for file, mtime in before.items():
+        parts = tuple(file[len(local) + 1 :].split("/")[:2])
+        if parts not in touched:
+            assert after.get(file) == mtime, file
+    assert (spark.table(table).where("year = 2023 AND month = 3").count() == reissue.where("year = 2023 AND month = 3").count())
