@@ -8,8 +8,9 @@ groups are combined with a by-name union.  A raw zone of thousands of
 monthly files has only a handful of layouts, so the plan has a handful of
 scans, not one per file.
 
-Footers are read on the driver through Spark for a few files and by a
-Spark job on the executors for many; only file metadata ever reaches the
+Footers are read with pyarrow, on the driver for a few files and by a
+Spark job on the executors for many; Spark itself reads one file of each
+new layout to fix its Spark types.  Only file metadata ever reaches the
 driver.
 """
 
@@ -73,6 +74,7 @@ def _match(names: Iterable[str], required: str) -> str | None:
 
 
 def _footer_fields_on_driver(spark: SparkSession, path: str, required: Sequence[str]):
+    """Spark's own reading of one file's footer: (required, file's name, Spark type) per column."""
     schema = spark.read.parquet(path).schema
     types = {f.name: f.dataType for f in schema.fields}
     out = []
@@ -82,36 +84,87 @@ def _footer_fields_on_driver(spark: SparkSession, path: str, required: Sequence[
     return out
 
 
-def _footer_signatures_on_executors(spark: SparkSession, paths: Sequence[str], required: Sequence[str]):
-    """One row per file with the footer's (name, Arrow type) of each required column."""
+def _signature_reader(required: Sequence[str]):
+    """A function of a path giving the footer signature of the required columns, or None.
+
+    The signature is the file's spelling, Parquet physical type and logical
+    type of each required column, read with pyarrow from the footer alone.
+    It is self-contained (standard library and pyarrow only), so executors
+    can run it without this package.
+    """
     required = list(required)
 
-    def read_footers(batches):
-        import pandas as pd
+    def signature(path: str):
+        import json
+
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
 
-        for pdf in batches:
-            rows = []
-            for path in pdf["path"]:
+        try:
+            if path.startswith("file:"):
+                filesystem, inner = pafs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
+            elif "://" in path:
                 filesystem, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-                schema = pq.read_schema(inner, filesystem=filesystem)
-                names = schema.names
-                sig = []
-                for name in required:
-                    found = [n for n in names if n.lower() == name.lower()]
-                    actual = found[0] if len(found) == 1 else None
-                    kind = str(schema.field(actual).type) if actual else None
-                    sig.append({"required": name, "actual": actual, "arrow_type": kind})
-                rows.append({"path": path, "fields": sig})
-            yield pd.DataFrame(rows, columns=["path", "fields"])
-
-    out_schema = (
-        "path string, fields array<struct<required:string, actual:string, arrow_type:string>>"
-    )
+            else:
+                filesystem, inner = pafs.LocalFileSystem(), path
+            with filesystem.open_input_file(inner) as handle:
+                footer = pq.read_metadata(handle).schema
+        except Exception:
+            return None
+        top = {}
+        for i in range(len(footer)):
+            column = footer.column(i)
+            if "." in column.path:
+                top.setdefault(column.path.split(".", 1)[0], ("nested", None))
+            else:
+                top[column.path] = (column.physical_type, str(column.logical_type))
+        fields = []
+        for name in required:
+            found = [n for n in top if n.lower() == name.lower()]
+            if len(found) > 1:
+                return None
+            actual = found[0] if found else None
+            physical, logical = top[actual] if actual else (None, None)
+            fields.append([name, actual, physical, logical])
+        return json.dumps(fields)
+
+    return signature
+
+
+# Spark types of each footer layout seen, for the settings that decide how Spark reads Parquet.
+_LAYOUT_TYPES: dict[tuple, tuple] = {}
+_READ_SETTINGS = (
+    "spark.sql.parquet.inferTimestampNTZ.enabled",
+    "spark.sql.parquet.binaryAsString",
+    "spark.sql.parquet.int96AsTimestamp",
+    "spark.sql.legacy.parquet.nanosAsLong",
+    "spark.sql.caseSensitive",
+)
+
+
+def _spark_fields(spark: SparkSession, signature: str | None, path: str, required: Sequence[str]):
+    """Spark's types for a layout, asking Spark to read a file of it only the first time."""
+    if signature is None:
+        return tuple(_footer_fields_on_driver(spark, path, required))
+    key = (tuple(spark.conf.get(k, None) for k in _READ_SETTINGS), signature)
+    if key not in _LAYOUT_TYPES:
+        _LAYOUT_TYPES[key] = tuple(_footer_fields_on_driver(spark, path, required))
+    return _LAYOUT_TYPES[key]
+
+
+def _footer_signatures_on_executors(spark: SparkSession, paths: Sequence[str], required: Sequence[str]):
+    """One row per file with its footer signature, read by executors."""
+    signature = _signature_reader(required)
+
+    def read_footers(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            yield pd.DataFrame({"path": pdf["path"], "signature": [signature(p) for p in pdf["path"]]})
+
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
     n_tasks = max(1, min(len(paths) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
-    return listing.repartition(n_tasks).mapInPandas(read_footers, out_schema)
+    return listing.repartition(n_tasks).mapInPandas(read_footers, "path string, signature string")
 
 
 def _layouts(
@@ -127,24 +180,22 @@ def _layouts(
     if driver_limit is None:
         driver_limit = DRIVER_FOOTER_LIMIT
     if len(paths) <= driver_limit:
-        by_key: dict[tuple, list[str]] = {}
-        for path in paths:
-            by_key.setdefault(tuple(_footer_fields_on_driver(spark, path, required)), []).append(path)
-        groups = [SchemaGroup(key, tuple(ps)) for key, ps in by_key.items()]
+        signature = _signature_reader(required)
+        by_signature = [(signature(p), p) for p in paths]
     else:
-        footers = _footer_signatures_on_executors(spark, paths, required)
+        # One row per layout comes back; files pyarrow cannot open form the NULL layout
+        # and are read by Spark one by one.
         layouts = (
-            footers.groupBy(F.to_json("fields").alias("key"))
+            _footer_signatures_on_executors(spark, paths, required)
+            .groupBy("signature")
             .agg(F.array_sort(F.collect_list("path")).alias("paths"))
             .collect()
         )
-        groups = []
-        for row in layouts:
-            group_paths = tuple(row["paths"])
-            # Spark's own reading of one file fixes the Spark types of the whole layout.
-            fields = _footer_fields_on_driver(spark, group_paths[0], required)
-            groups.append(SchemaGroup(tuple(fields), group_paths))
-    return sorted(groups, key=lambda g: g.paths[0])
+        by_signature = [(row["signature"], p) for row in layouts for p in row["paths"]]
+    groups: dict[tuple, list[str]] = {}
+    for sig, path in sorted(by_signature, key=lambda sp: sp[1]):
+        groups.setdefault(_spark_fields(spark, sig, path, required), []).append(path)
+    return sorted((SchemaGroup(k, tuple(v)) for k, v in groups.items()), key=lambda g: g.paths[0])
 
 
 def schema_groups(

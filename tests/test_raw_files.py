@@ -88,3 +88,12 @@ def test_file_order_does_not_matter(spark, sf001):
     a = read_unified(spark, [f"{sf001}/taxi_trips.parquet", f"{sf001}/taxi_trips_legacy.parquet"]).collect()
     b = read_unified(spark, [f"{sf001}/taxi_trips_legacy.parquet", f"{sf001}/taxi_trips.parquet"]).collect()
     assert_same_rows(a, b)
+
+
+def test_files_pyarrow_cannot_open_are_read_by_spark(spark, scratch, monkeypatch):
+    expected = _drifted_folder(f"{scratch}/raw")
+    monkeypatch.setattr(raw_files, "_signature_reader", lambda required: (lambda path: None))
+    for limit in (32, 0):
+        groups = schema_groups(spark, raw_files.list_parquet_files(spark, f"{scratch}/raw"), driver_limit=limit)
+        assert len(groups) == 4
+        assert_same_rows(read_unified(spark, f"{scratch}/raw", driver_limit=limit).collect(), expected)
