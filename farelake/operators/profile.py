@@ -62,14 +62,17 @@ def _moments(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None)
     return wide.select(F.inline(F.array(*rows)))
 
 
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
-) -> DataFrame:
-    """Exact interpolated percentiles ``(column_name, p, value)`` of each column.
+def value_counts_by_range(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per-value counts and per-column moments of each column, from one scan.
 
-    The value at ``p`` is found at 0-based position ``p * (n - 1)`` of the
-    sorted non-NULL values, interpolating between the two neighbours, as
-    Spark's ``percentile`` and DuckDB's ``quantile_cont`` define it.
+    One rollup over ``(column_name, value)`` gives rows of ``level`` 0 (one
+    per distinct value, NULL included, with its count ``cnt``) and of
+    ``level`` 1 (one per column, with ``n`` non-NULL values, ``cnt`` rows,
+    and the mean, sample deviation, min and max).  Repeated values collapse
+    per task before the shuffle.  The rows are range-partitioned by value,
+    so each ``block`` holds one contiguous range, and written once to the
+    checkpoint folder: every later use must see the same split, and a range
+    partitioner recomputed could sample different bounds.
     """
     long = df.select(
         F.inline(
@@ -80,17 +83,33 @@ def exact_quantiles(
                 ]
             )
         )
-    ).where(F.col("value").isNotNull())
+    )
+    rolled = (
+        long.rollup("column_name", "value")
+        .agg(
+            F.grouping_id().alias("level"),
+            F.count(F.lit(1)).alias("cnt"),
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        .where(F.col("level") < 2)
+    )
+    return materialize(
+        rolled.repartitionByRange("column_name", "value").withColumn("block", F.spark_partition_id())
+    )
 
-    # Repeated values collapse per task before the shuffle.
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
-    # Contiguous value ranges, written once: both uses below must see the same
-    # split, and a range partitioner recomputed could sample different bounds.
-    ranged = materialize(
-        counts.repartitionByRange("column_name", "value").withColumn("block", F.spark_partition_id())
-    )
-    block_sizes = ranged.groupBy("column_name", "block").agg(F.sum("cnt").alias("block_n"))
+def quantiles_from_counts(ranged: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
+    """Exact interpolated percentiles ``(column_name, p, value)`` from ``value_counts_by_range``.
+
+    A value's rank range is a running count within its block plus the
+    counts of the blocks before it, so no column is gathered into one task.
+    """
+    present = ranged.where((F.col("level") == 0) & F.col("value").isNotNull())
+    block_sizes = present.groupBy("column_name", "block").agg(F.sum("cnt").alias("block_n"))
     before = Window.partitionBy("column_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sizes.select(
         "column_name", "block", F.coalesce(F.sum("block_n").over(before), F.lit(0)).alias("offset")
@@ -100,34 +119,24 @@ def exact_quantiles(
     )
     # The offsets table has one row per (column, range): bounded by the shuffle width.
     ranked = (
-        ranged.join(F.broadcast(offsets), ["column_name", "block"])
+        present.join(F.broadcast(offsets), ["column_name", "block"])
         .withColumn("end", F.col("offset") + F.sum("cnt").over(within))
         .withColumn("start", F.col("end") - F.col("cnt"))
     )
-
     totals = block_sizes.groupBy("column_name").agg(F.sum("block_n").alias("n"))
     targets = totals.select(
         "column_name",
         F.inline(
             F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("p"),
-                        (F.lit(p) * (F.col("n") - 1)).alias("pos"),
-                    )
-                    for p in probabilities
-                ]
+                *[F.struct(F.lit(p).alias("p"), (F.lit(p) * (F.col("n") - 1)).alias("pos")) for p in probabilities]
             )
         ),
-    ).select(
+    )
+    wanted = targets.select(
         "column_name",
         "p",
         "pos",
-        F.floor("pos").alias("lo"),
-        F.ceil("pos").alias("hi"),
-    )
-    wanted = targets.select(
-        "column_name", "p", "pos", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank")
+        F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))).alias("rank"),
     )
     # ``wanted`` has at most two rows per (column, probability).
     r, w = ranked.alias("r"), wanted.alias("w")
@@ -145,29 +154,66 @@ def exact_quantiles(
     )
 
 
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
+) -> DataFrame:
+    """Exact interpolated percentiles ``(column_name, p, value)`` of each column.
+
+    The value at ``p`` is found at 0-based position ``p * (n - 1)`` of the
+    sorted non-NULL values, interpolating between the two neighbours, as
+    Spark's ``percentile`` and DuckDB's ``quantile_cont`` define it.
+    """
+    return quantiles_from_counts(value_counts_by_range(df, columns), probabilities)
+
+
+def _moments_from_counts(ranged: DataFrame) -> DataFrame:
+    """Per column: count, NULL count, mean, sample deviation, min and max."""
+    return ranged.where(F.col("level") == 1).select(
+        "column_name",
+        "n",
+        (F.col("cnt") - F.col("n")).alias("n_null"),
+        "mean",
+        "stddev",
+        "min",
+        "max",
+    )
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One row per column: ``n, n_null, mean, stddev, min, p25, p50, p75, max``.
 
     Values are read as DOUBLE.  ``stddev`` is the sample deviation, NULL
-    below two values.  With ``exact`` the quartiles are interpolated exact
-    percentiles; otherwise they are column values whose rank is within
-    ``n / accuracy`` of the target rank, from one mergeable sketch per task.
-    With no values every statistic is NULL.
+    below two values.  With ``exact`` everything comes from one scan into
+    per-value counts, and the quartiles are interpolated exact percentiles.
+    Otherwise one aggregate does it all and the quartiles are column values
+    whose rank is within ``n / accuracy`` of the target rank, from one
+    mergeable sketch per task.  With no values every statistic is NULL.
     """
     if not columns:
         raise ValueError("describe_columns needs at least one column")
     columns = list(columns)
+    out = ["column_name", "n", "n_null", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
     if not exact:
-        stats = _moments(df, columns, accuracy)
-    else:
-        moments = _moments(df, columns, None)
-        quantiles = exact_quantiles(df, columns).groupBy("column_name").agg(
-            *[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(label) for p, label in zip(QUARTILES, _LABELS)]
-        )
-        stats = moments.join(quantiles, "column_name", "left")
-    return stats.orderBy("position").select(
-        "column_name", "n", "n_null", "mean", "stddev", "min", "p25", "p50", "p75", "max"
+        return _moments(df, columns, accuracy).orderBy("position").select(*out)
+    ranged = value_counts_by_range(df, columns)
+    quartiles = quantiles_from_counts(ranged).groupBy("column_name").agg(
+        *[
+            F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(label)
+            for p, label in zip(QUARTILES, _LABELS)
+        ]
     )
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "position int, column_name string")
+    # ``names`` has one row per requested column.
+    stats = F.broadcast(names).join(_moments_from_counts(ranged), "column_name", "left").join(
+        quartiles, "column_name", "left"
+    )
+    return stats.select(
+        "position",
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_null"),
+        *out[3:],
+    ).orderBy("position").select(*out)
 
 
 def histogram(df: DataFrame, column: str, width: float) -> DataFrame:
