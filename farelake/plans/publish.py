@@ -19,7 +19,6 @@ from farelake.plans.tables import (
     REISSUE_DROP,
     curated_trips,
     drop_paths,
-    read_table,
 )
 from farelake.plans.workspace import fresh_folder, fresh_table_name
 from farelake.schema import PARTITION_KEYS

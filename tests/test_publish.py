@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.plans import publish, raw
 from farelake.plans.tables import drop_paths

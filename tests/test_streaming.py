@@ -5,7 +5,7 @@ import shutil
 
 from farelake.operators import ledger as ledger_ops
 from farelake.operators.curate import curate_trips
-from farelake.plans import ingest, reports, streams
+from farelake.plans import reports, streams
 from farelake.sources.raw_files import read_unified
 from farelake.streaming import curation, landing
 from farelake.streaming import reports as live
