@@ -70,43 +70,36 @@ def hourly_avg_passengers(curated: DataFrame) -> DataFrame:
 def hourly_avg_passengers_in_period(
     curated: DataFrame, year: int = 2023, first_month: int = 1, last_month: int = 5
 ) -> DataFrame:
-    """``hourly_avg_passengers`` restricted to the monthly report's period."""
+    """``hourly_avg_passengers`` restricted to the monthly report's period, unordered."""
     return (
         curated.where(in_period(year, first_month, last_month))
         .groupBy(hour_of_day(F.col("pickup_datetime")).alias("pickup_hour"))
         .agg(F.avg("passenger_count").alias("avg_passenger_count"))
-        .orderBy("pickup_hour")
     )
 
 
 def daily_avg_passengers(curated: DataFrame, by_hour: bool = False) -> DataFrame:
     """Mean ``passenger_count`` per calendar day of pickup, optionally per hour too.
 
-    Returns ``(pickup_date, avg_passenger_count)``, or with ``by_hour``
-    ``(pickup_date, pickup_hour, avg_passenger_count, trips)``.
+    Returns ``(pickup_date, avg_passenger_count)`` ordered by day, NULL
+    first, or with ``by_hour`` ``(pickup_date, pickup_hour,
+    avg_passenger_count, trips)`` unordered.
     """
     keys = [F.to_date("pickup_datetime").alias("pickup_date")]
     aggs = [F.avg("passenger_count").alias("avg_passenger_count")]
     if by_hour:
         keys.append(hour_of_day(F.col("pickup_datetime")).alias("pickup_hour"))
         aggs.append(F.count(F.lit(1)).alias("trips"))
-    order = [F.col("pickup_date").asc_nulls_first()]
-    if by_hour:
-        order.append(F.col("pickup_hour").asc_nulls_first())
-    return curated.groupBy(*keys).agg(*aggs).orderBy(*order)
+        return curated.groupBy(*keys).agg(*aggs)
+    return curated.groupBy(*keys).agg(*aggs).orderBy(F.col("pickup_date").asc_nulls_first())
 
 
 def out_of_period_counts(
     curated: DataFrame, year: int = 2023, first_month: int = 1, last_month: int = 5
 ) -> DataFrame:
-    """Trips per pickup ``(year, month)`` outside the period, NULL pickups included."""
+    """Trips per pickup ``(year, month)`` outside the period, NULL pickups included; unordered."""
     inside = F.coalesce(in_period(year, first_month, last_month), F.lit(False))
-    return (
-        curated.where(~inside)
-        .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
-    )
+    return curated.where(~inside).groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"))
 
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:
@@ -117,6 +110,4 @@ def value_distribution(df: DataFrame, column: str) -> DataFrame:
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
-    return counts.select(
-        column, "n", (F.col("n").cast(T.DoubleType()) / total).alias("share")
-    ).orderBy(F.col(column).asc_nulls_first())
+    return counts.select(column, "n", (F.col("n").cast(T.DoubleType()) / total).alias("share"))

@@ -62,7 +62,7 @@ def run_report(
 
     The complete result is rewritten to ``output_path`` after every batch.
     """
-    build, keys = REPORTS[report]
+    build, _ = REPORTS[report]
     aggregate = build(trip_stream(spark, folder, file_glob, max_files_per_trigger))
     run(start(aggregate, checkpoint, overwrite_result(output_path), "complete", trigger))
-    return spark.read.parquet(output_path).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    return spark.read.parquet(output_path)

@@ -8,11 +8,11 @@ from tests.conftest import assert_same_rows, duck
 CASES = [
     (reports.monthly_avg_amount, reports.MONTHLY_AVG_AMOUNT_SQL, True),
     (reports.hourly_avg_passengers, reports.HOURLY_AVG_PASSENGERS_SQL, True),
-    (reports.hourly_avg_passengers_in_period, reports.HOURLY_AVG_PASSENGERS_IN_PERIOD_SQL, True),
+    (reports.hourly_avg_passengers_in_period, reports.HOURLY_AVG_PASSENGERS_IN_PERIOD_SQL, False),
     (reports.daily_avg_passengers, reports.DAILY_AVG_PASSENGERS_SQL, True),
-    (reports.daily_hourly_avg_passengers, reports.DAILY_HOURLY_AVG_PASSENGERS_SQL, True),
-    (reports.out_of_period_counts, reports.OUT_OF_PERIOD_COUNTS_SQL, True),
-    (reports.passenger_count_distribution, reports.PASSENGER_COUNT_DISTRIBUTION_SQL, True),
+    (reports.daily_hourly_avg_passengers, reports.DAILY_HOURLY_AVG_PASSENGERS_SQL, False),
+    (reports.out_of_period_counts, reports.OUT_OF_PERIOD_COUNTS_SQL, False),
+    (reports.passenger_count_distribution, reports.PASSENGER_COUNT_DISTRIBUTION_SQL, False),
     (reports.curated, reports.CURATED_SQL, False),
     (reports.period_trips, reports.PERIOD_TRIPS_SQL, False),
     (reports.unified, reports.UNIFIED_SQL, False),
