@@ -5,30 +5,32 @@ Commands:
 ``land``     land every pending source of a manifest into the raw zone
 ``publish``  rebuild the curated table from the raw zone and register it
 ``run``      both, in that order
-``report``   write one report over a tables folder as Parquet
+``report``   write one report as Parquet, over the published table or a tables folder
 """
 
 import argparse
 
 from pyspark.sql import SparkSession
 
-from farelake.plans import profiles, reports
+from farelake.operators import profile, reports
 from farelake.plans.landing import land_and_publish, land_files
+from farelake.plans.profiles import AMOUNT_BIN_WIDTH, ANALYSED
 from farelake.plans.publish import publish_trips
+from farelake.plans.tables import curated_trips
 
+# Reports over curated trips: the published table, or the drops of a tables folder curated on the fly.
 REPORTS = {
     "monthly_avg_amount": reports.monthly_avg_amount,
     "hourly_avg_passengers": reports.hourly_avg_passengers,
     "hourly_avg_passengers_in_period": reports.hourly_avg_passengers_in_period,
     "daily_avg_passengers": reports.daily_avg_passengers,
-    "daily_hourly_avg_passengers": reports.daily_hourly_avg_passengers,
+    "daily_hourly_avg_passengers": lambda trips: reports.daily_avg_passengers(trips, by_hour=True),
     "out_of_period_counts": reports.out_of_period_counts,
-    "passenger_count_distribution": reports.passenger_count_distribution,
-    "describe_columns": profiles.describe_columns,
-    "describe_columns_approx": profiles.describe_columns_approx,
-    "histogram": profiles.amount_histogram,
-    "correlation_matrix": profiles.passenger_amount_correlation,
-    "trip_correlation_matrix": profiles.measure_correlations,
+    "passenger_count_distribution": lambda trips: reports.value_distribution(trips, "passenger_count"),
+    "describe_columns": lambda trips: profile.describe_columns(trips, ANALYSED, exact=True),
+    "describe_columns_approx": lambda trips: profile.describe_columns(trips, ANALYSED, exact=False),
+    "histogram": lambda trips: profile.histogram(trips, "total_amount", AMOUNT_BIN_WIDTH),
+    "correlation_matrix": lambda trips: profile.correlation_matrix(trips, ANALYSED),
 }
 
 
@@ -55,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--table", required=True, help="catalog table name")
     report = commands.add_parser("report", help="write one report as Parquet")
     report.add_argument("name", choices=sorted(REPORTS))
-    report.add_argument("--tables", required=True, help="folder of trip tables")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="published trip table in the catalog")
+    source.add_argument("--tables", help="folder of trip tables, curated on the fly")
     report.add_argument("--out", required=True, help="output folder (replaced)")
     return parser
 
@@ -75,7 +79,8 @@ def main(argv=None) -> None:
         table = land_and_publish(spark, manifest, args.raw, args.ledger, args.curated, args.table, **base)
         table.groupBy("year", "month").count().orderBy("year", "month").show(100)
     else:
-        REPORTS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        trips = spark.table(args.table) if args.table else curated_trips(spark, args.tables)
+        REPORTS[args.name](trips).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":
