@@ -23,7 +23,7 @@ from farelake.plans.tables import (
 from farelake.plans.workspace import fresh_folder, fresh_table_name
 from farelake.schema import PARTITION_KEYS
 from farelake.sources import catalog
-from farelake.sources.curated import scan_curated, write_partitioned
+from farelake.sources.curated import EmptyInput, scan_curated, write_partitioned
 from farelake.sources.raw_files import read_unified
 
 
@@ -38,11 +38,11 @@ def publish_trips(
     table: str,
 ) -> DataFrame:
     """Rebuild the curated table from every raw file and register it; returns it by name."""
-    raw = read_unified(spark, raw_location)
-    if not raw.take(1):
-        raise NothingToPublish(f"no trip rows under {raw_location!r}")
-    curated = curate_trips(raw)
-    write_partitioned(curated, curated_path, PARTITION_KEYS)
+    curated = curate_trips(read_unified(spark, raw_location))
+    try:
+        write_partitioned(curated, curated_path, PARTITION_KEYS, require_rows=True)
+    except EmptyInput as empty:
+        raise NothingToPublish(f"no trip rows under {raw_location!r}") from empty
     return catalog.register_external_table(spark, table, curated_path, curated.schema, PARTITION_KEYS)
 
 

@@ -22,6 +22,10 @@ SMALL_PARTITION_ROWS = 2_000_000
 MAX_SMALL_PARTITIONS = 1000
 
 
+class EmptyInput(ValueError):
+    """A write that must not replace existing data was given no rows."""
+
+
 def _key_match(keys: Sequence[str], values: tuple) -> Column:
     condition = F.lit(True)
     for key, value in zip(keys, values):
@@ -34,6 +38,7 @@ def balance_for_write(
     keys: Sequence[str],
     balance: str = "auto",
     small_partition_rows: int = SMALL_PARTITION_ROWS,
+    require_rows: bool = False,
 ) -> DataFrame:
     """Arrange rows so a partitioned write makes few, well-sized files.
 
@@ -45,15 +50,18 @@ def balance_for_write(
     small ones through a rebalance.  Monthly drops already arrive by month,
     so their large months need no shuffle, while the stray months that
     every task holds a few rows of land in a few files instead of one per
-    task.
+    task.  With ``require_rows`` an input without rows raises ``EmptyInput``
+    (the ``"auto"`` count pass tells at no extra cost).
     """
-    if balance == "none":
-        return df
-    if balance == "all":
-        return df.hint("rebalance", *keys)
-    if balance != "auto":
+    if balance not in ("none", "all", "auto"):
         raise ValueError(f"unknown balance {balance!r}")
+    if balance != "auto":
+        if require_rows and not df.take(1):
+            raise EmptyInput("no rows to write")
+        return df if balance == "none" else df.hint("rebalance", *keys)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    if require_rows and not sizes:
+        raise EmptyInput("no rows to write")
     small = [tuple(row[k] for k in keys) for row in sizes if row["n"] < small_partition_rows]
     if not small:
         return df
@@ -71,6 +79,7 @@ def write_partitioned(
     keys: Sequence[str] = PARTITION_KEYS,
     dynamic: bool = False,
     balance: str = "auto",
+    require_rows: bool = False,
 ) -> None:
     """Write Parquet under ``path`` in one folder per key value, nested in key order.
 
@@ -78,9 +87,10 @@ def write_partitioned(
     the partitions that receive rows are replaced and all other folders are
     left untouched.  NULL keys go to the ``__HIVE_DEFAULT_PARTITION__``
     folder and read back as NULL.  ``balance`` chooses how rows reach the
-    writers; see ``balance_for_write``.
+    writers; see ``balance_for_write``.  With ``require_rows`` an empty input
+    raises ``EmptyInput`` before anything is replaced.
     """
-    writer = balance_for_write(df, keys, balance).write.mode("overwrite").partitionBy(*keys)
+    writer = balance_for_write(df, keys, balance, require_rows=require_rows).write.mode("overwrite").partitionBy(*keys)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 

@@ -111,3 +111,12 @@ def test_replace_leaves_other_partitions_untouched(spark, sf001):
         if parts not in touched:
             assert after.get(file) == mtime, file
     assert (spark.table(table).where("year = 2023 AND month = 3").count() == reissue.where("year = 2023 AND month = 3").count())
+
+
+def test_publishing_an_empty_raw_zone_keeps_the_table(spark, sf0001, scratch):
+    path, table = f"{scratch}/curated", "trips_empty_guard"
+    rows = publish.publish_trips(spark, drop_paths(sf0001), path, table).count()
+    os.makedirs(f"{scratch}/empty")
+    with pytest.raises(publish.NothingToPublish):
+        publish.publish_trips(spark, f"{scratch}/empty", path, table)
+    assert spark.table(table).count() == rows
