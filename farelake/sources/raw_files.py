@@ -14,10 +14,12 @@ new layout to fix its Spark types.  Only file metadata ever reaches the
 driver.
 """
 
+import os
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,26 +46,40 @@ class SchemaGroup:
         return T.StructType([T.StructField(actual, dtype) for _, actual, dtype in self.fields])
 
 
+def _path_part(path: str) -> str:
+    """The path of a location without scheme and authority, without a trailing slash."""
+    match = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(.*)$", path)
+    part = match.group(2) if match else os.path.abspath(path)
+    return part.rstrip("/") or "/"
+
+
+def _listed(frame: DataFrame) -> list[str]:
+    # inputFiles() gives URIs; Spark and Hadoop take paths, where "%" and blanks are literal.
+    return sorted(unquote(uri) for uri in frame.inputFiles())
+
+
 def list_parquet_files(spark: SparkSession, location: str | Sequence[str]) -> list[str]:
     """Paths of the ``*.parquet`` files directly in a folder, or of the given files.
 
     Other files, such as notes or markers, are ignored, as are hidden files
     (names starting with ``.`` or ``_``), which is where unfinished copies
-    live.  A folder without Parquet files gives an empty list; a folder that
-    does not exist raises.
+    live, and files in subfolders.  The folder is listed once, as one root.
+    A folder without Parquet files gives an empty list; a folder that does
+    not exist raises.
     """
     if isinstance(location, str):
-        pattern = location.rstrip("/") + "/*.parquet"
-        try:
-            files = spark.read.format("binaryFile").load(pattern).inputFiles()
-        except AnalysisException:
-            spark.read.format("binaryFile").load(location)  # raises if the folder is absent
-            return []
-        return sorted(files)
+        listing = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(location)
+        )
+        root = _path_part(location)
+        return [p for p in _listed(listing) if _path_part(p.rsplit("/", 1)[0]) == root]
     paths = list(location)
     if not paths:
         return []
-    return sorted(spark.read.format("binaryFile").load(paths).inputFiles())
+    return _listed(spark.read.format("binaryFile").load(paths))
 
 
 def _match(names: Iterable[str], required: str) -> str | None:

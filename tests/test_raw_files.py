@@ -97,3 +97,22 @@ def test_files_pyarrow_cannot_open_are_read_by_spark(spark, scratch, monkeypatch
         groups = schema_groups(spark, raw_files.list_parquet_files(spark, f"{scratch}/raw"), driver_limit=limit)
         assert len(groups) == 4
         assert_same_rows(read_unified(spark, f"{scratch}/raw", driver_limit=limit).collect(), expected)
+
+
+def test_odd_file_names_and_subfolders(spark, sf0001, scratch):
+    import shutil
+
+    root = f"{scratch}/raw"
+    os.makedirs(f"{root}/archive")
+    # Made-up file names: a blank, a literal percent sequence and a non-ASCII letter.
+    for name in ("a b.parquet", "a%20b.parquet", "é.parquet"):
+        shutil.copy(f"{sf0001}/taxi_trips.parquet", f"{root}/{name}")
+    shutil.copy(f"{sf0001}/taxi_trips.parquet", f"{root}/archive/old.parquet")
+    shutil.copy(f"{sf0001}/taxi_trips.parquet", f"{root}/.partial.parquet")
+    paths = raw_files.list_parquet_files(spark, root)
+    assert sorted(p.rsplit("/", 1)[-1] for p in paths) == ["a b.parquet", "a%20b.parquet", "é.parquet"]
+    one = spark.read.parquet(f"{sf0001}/taxi_trips.parquet").count()
+    assert read_unified(spark, root).count() == 3 * one
+    assert read_unified(spark, paths).count() == 3 * one
+    report = raw_files.raw_schema_report(spark, root).select("source").distinct().collect()
+    assert sorted(r.source for r in report) == ["a b", "a%20b", "é"]
