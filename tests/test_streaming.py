@@ -88,3 +88,30 @@ def test_landing_status_stream_counts_copies_once(spark, sf001, scratch):
     got = landing.stream_landing_status(spark, incoming, ck, out, max_files_per_trigger=1)
     batch = ledger_ops.ledger_latest_status(spark.read.parquet(f"{sf001}/landing_ledger.parquet")).drop("landed_bytes")
     assert_same_rows(got.select(*batch.columns).collect(), batch.collect())
+
+
+def test_stream_land_manifest_retries_failures_after_restart(spark, sf0001, scratch):
+    from farelake.sources.landing import read_ledger
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for name in ("one", "two"):
+        shutil.copy(f"{sf0001}/taxi_trips.parquet", f"{src}/{name}.parquet")
+    manifest_dir, raw, ledger, ck = f"{scratch}/manifest", f"{scratch}/raw", f"{scratch}/ledger", f"{scratch}/ck"
+    first = [(f"file://{src}/one.parquet",), (f"file://{src}/late.parquet",)]
+    spark.createDataFrame(first, "url string").coalesce(1).write.mode("append").parquet(manifest_dir)
+    state = {r.url: r for r in landing.stream_land_manifest(spark, manifest_dir, raw, ledger, ck).collect()}
+    assert state[f"file://{src}/one.parquet"].state == "landed"
+    assert state[f"file://{src}/late.parquet"].state == "failed"
+    shutil.copy(f"{sf0001}/taxi_trips.parquet", f"{src}/late.parquet")
+    spark.createDataFrame([(f"file://{src}/two.parquet",)], "url string").coalesce(1).write.mode("append").parquet(manifest_dir)
+    state = {r.url: r for r in landing.stream_land_manifest(spark, manifest_dir, raw, ledger, ck).collect()}
+    assert {u: r.state for u, r in state.items()} == {
+        f"file://{src}/one.parquet": "landed",
+        f"file://{src}/late.parquet": "landed",
+        f"file://{src}/two.parquet": "landed",
+    }
+    assert state[f"file://{src}/late.parquet"].attempts == 2
+    landed = read_ledger(spark, ledger).where("status = 'landed'").groupBy("url").count().collect()
+    assert all(r["count"] == 1 for r in landed)
+    assert sorted(os.listdir(raw)) == ["late.parquet", "one.parquet", "two.parquet"]
