@@ -1,7 +1,7 @@
 """Hand-built edge rows: results must not depend on the session zone or ANSI mode."""
 
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +57,9 @@ def test_curate_and_reports_on_edge_rows(spark, zone, ansi):
         assert monthly == [(2023, 1, 8.0), (2023, 2, None), (2023, 3, 40.0), (2023, 5, 50.0)]
         hourly = {r.pickup_hour: r.avg_passenger_count for r in reports.hourly_avg_passengers(curated).collect()}
         assert hourly[None] == 6.0 and abs(hourly[0] - 5 / 3) < 1e-12 and hourly[2] == 2.0 and hourly[23] == 3.0
+        daily = {r.pickup_date: r.avg_passenger_count for r in reports.daily_avg_passengers(curated).collect()}
+        assert daily[date(2023, 3, 12)] == 2.0 and daily[date(2023, 1, 31)] == 3.0 and daily[None] == 6.0
+        assert date(2023, 1, 15) in daily and daily[date(2023, 1, 15)] is None
 
 
 @pytest.mark.parametrize("zone, ansi", SESSIONS)
