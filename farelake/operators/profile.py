@@ -203,8 +203,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str], exact: bool = True,
         ]
     )
     names = df.sparkSession.createDataFrame(list(enumerate(columns)), "position int, column_name string")
-    # ``names`` has one row per requested column.
-    stats = F.broadcast(names).join(_moments_from_counts(ranged), "column_name", "left").join(
+    # Every side holds one row per requested column.
+    stats = names.join(_moments_from_counts(ranged), "column_name", "left").join(
         quartiles, "column_name", "left"
     )
     return stats.select(
@@ -274,9 +274,5 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = df.sparkSession.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string"
     )
-    # ``names`` has one row per pair of the given columns.
-    return (
-        moments.join(F.broadcast(names), "pair", "right")
-        .orderBy("pair")
-        .select("column_a", "column_b", "corr")
-    )
+    # Both sides hold one row per pair of the given columns.
+    return names.join(moments, "pair", "left").orderBy("pair").select("column_a", "column_b", "corr")
