@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from farelake.operators import profile, reports
+from farelake.operators import profile, quality, reports
 from farelake.plans.landing import land_and_publish, land_files
 from farelake.plans.profiles import AMOUNT_BIN_WIDTH, ANALYSED
 from farelake.plans.publish import publish_trips
@@ -31,6 +31,9 @@ REPORTS = {
     "describe_columns_approx": lambda trips: profile.describe_columns(trips, ANALYSED, exact=False),
     "histogram": lambda trips: profile.histogram(trips, "total_amount", AMOUNT_BIN_WIDTH),
     "correlation_matrix": lambda trips: profile.correlation_matrix(trips, ANALYSED),
+    "vendor_monthly_summary": quality.vendor_monthly_summary,
+    "trip_duration_profile": quality.trip_duration_profile,
+    "duplicate_trip_rows": quality.duplicate_rows,
 }
 
 
