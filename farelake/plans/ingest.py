@@ -73,3 +73,17 @@ def recorded_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RECORDED_LEDGER_SQL = """
 SELECT url, file_name, status, bytes, error, attempted_at FROM landing_ledger"""
+
+
+def landing_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, outcomes and bytes landed per day of the ledger."""
+    return ops.landing_daily_summary(read_table(spark, tables_dir, LEDGER))
+
+
+LANDING_DAILY_SUMMARY_SQL = """
+SELECT CAST(attempted_at AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'landed') AS landed,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       sum(bytes) FILTER (WHERE status = 'landed') AS bytes_landed,
+       count(DISTINCT url) AS urls
+FROM (SELECT DISTINCT * FROM landing_ledger) GROUP BY 1"""

@@ -14,6 +14,7 @@ CASES = [
     (ingest.ledger_latest_status, ingest.LEDGER_LATEST_STATUS_SQL),
     (ingest.manifest_landing_state, ingest.MANIFEST_LANDING_STATE_SQL),
     (ingest.recorded_ledger, ingest.RECORDED_LEDGER_SQL),
+    (ingest.landing_daily_summary, ingest.LANDING_DAILY_SUMMARY_SQL),
 ]
 
 
