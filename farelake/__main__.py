@@ -34,6 +34,7 @@ REPORTS = {
     "vendor_monthly_summary": quality.vendor_monthly_summary,
     "trip_duration_profile": quality.trip_duration_profile,
     "duplicate_trip_rows": quality.duplicate_rows,
+    "reversal_share_by_month": quality.reversal_share_by_month,
 }
 
 

@@ -63,3 +63,17 @@ def duplicate_rows(curated: DataFrame) -> DataFrame:
             F.sum(F.col("copies") - 1).alias("extra_copies"),
         )
     )
+
+
+def reversal_share_by_month(curated: DataFrame) -> DataFrame:
+    """Per pickup ``(year, month)``, NULL included: trips, reversals (negative amount), their share and total.
+
+    ``share`` is over trips with a recorded amount; NULL when a month has none.
+    """
+    negative = F.col("total_amount") < 0
+    return curated.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(negative).alias("reversals"),
+        F.try_divide(F.count_if(negative), F.count("total_amount")).alias("share"),
+        F.sum(F.when(negative, F.col("total_amount"))).alias("reversed_amount"),
+    )

@@ -40,3 +40,16 @@ copies AS (SELECT year, month, count(*) AS copies FROM trips
            GROUP BY VendorID, passenger_count, total_amount, pickup_datetime, dropoff_datetime, year, month)
 SELECT year, month, count(*) AS repeated_rows, sum(copies - 1) AS extra_copies
 FROM copies WHERE copies > 1 GROUP BY year, month"""
+
+
+def reversal_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup month: reversal rows, their share of trips with an amount, and the amount reversed."""
+    return quality.reversal_share_by_month(curated_trips(spark, tables_dir))
+
+
+REVERSAL_SHARE_BY_MONTH_SQL = f"""{CURATED_TRIPS_SQL}
+SELECT year, month, count(*) AS trips,
+       count(*) FILTER (WHERE total_amount < 0) AS reversals,
+       CAST(count(*) FILTER (WHERE total_amount < 0) AS DOUBLE) / NULLIF(count(total_amount), 0) AS share,
+       sum(total_amount) FILTER (WHERE total_amount < 0) AS reversed_amount
+FROM trips GROUP BY year, month"""

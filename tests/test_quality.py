@@ -12,6 +12,7 @@ CASES = [
     (jobs.vendor_monthly_summary, jobs.VENDOR_MONTHLY_SUMMARY_SQL),
     (jobs.trip_duration_profile, jobs.TRIP_DURATION_PROFILE_SQL),
     (jobs.duplicate_rows, jobs.DUPLICATE_ROWS_SQL),
+    (jobs.reversal_share_by_month, jobs.REVERSAL_SHARE_BY_MONTH_SQL),
 ]
 
 
