@@ -38,7 +38,7 @@ COMMON_SHINGLES = 1 << 18
 COUNTED_AT_ONCE = 4 << 20
 FILTER_BITS = 23
 
-_PLACES = np.random.default_rng(5).integers(1, 2**63, max(SHINGLE_WORDS, LEADERS) * 2, dtype=np.uint64) * 2 + 1
+_PLACES = np.random.default_rng(5).integers(1, 2**63, 2 * LEADERS + 2, dtype=np.uint64) * 2 + 1
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +104,10 @@ def _nodes(docs: DataFrame) -> DataFrame:
             filled = np.flatnonzero(sizes)
             buckets = np.zeros((batch.num_rows, LEADERS), dtype=np.int64)
             for i in range(LEADERS if len(filled) else 0):
-                # Multiplying by an odd number reorders all hashes; the index keeps buckets of different orders apart.
-                lowest = np.minimum.reduceat(hashes * _PLACES[i], cuts[:-1][filled])
-                buckets[filled, i] = mix(lowest + np.uint64(i)).view(np.int64)
+                # Multiplying by an odd number reorders all hashes.  A bucket needs the lowest hash of two orders,
+                # so that few sets of low similarity meet.
+                first, second = (np.minimum.reduceat(hashes * _PLACES[2 * i + k], cuts[:-1][filled]) for k in (0, 1))
+                buckets[filled, i] = mix(mix(first + np.uint64(i)) + second).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -136,11 +137,19 @@ def _common_shingles(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found[order], np.log2(top["count"].to_numpy()[order]).astype(np.uint64) + np.uint64(1)
 
 
+def _required(size: np.ndarray) -> np.ndarray:
+    """Index entries that a set must share with one at least as large, to link with it.
+
+    A twentieth of the set keeps long texts apart that have only a passage in common.
+    """
+    return size // 20 + 1
+
+
 def _postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
     """Index entries (shingle, node, size, position) of each set's rarest shingles.
 
-    Two sets at the threshold share one of their first ``size - needed + 1``
-    shingles in any fixed order of all shingles.
+    Two sets at the threshold share k of their first ``size - needed + k``
+    shingles in any fixed order of all shingles; ``_required`` sets k.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -157,7 +166,7 @@ def _postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
             sizes = np.diff(cuts)
             # A task lists equal sets once.
             fresh = np.array([n not in seen and not seen.add(n) for n in nodes.tolist()], dtype=bool)
-            kept = np.where(fresh & (sizes > 0), sizes - (percent * sizes + 99) // 100 + 1, 0)
+            kept = np.where(fresh & (sizes > 0), sizes - (percent * sizes + 99) // 100 + _required(sizes), 0)
             for start, stop, wanted in zip(cuts.tolist(), cuts[1:].tolist(), kept.tolist()):
                 if wanted:
                     ranked[start:stop].sort()
@@ -199,7 +208,10 @@ def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _class_pairs(percent: int):
-    """A task function that turns sorted index lists into pairs of classes that may link."""
+    """A task function that turns sorted index lists into pairs of classes that may link.
+
+    Each pair comes with the shingles it shares here and the number it must share in all lists.
+    """
 
     def may_link(size, position, i, j):
         needed = -(-percent * (size[i] + size[j]) // (100 + percent))
@@ -210,7 +222,12 @@ def _class_pairs(percent: int):
         keys, classes, size, position = (table[c].to_numpy().astype(np.int64) for c in ("shingle", "class", "size", "position"))
         heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         lengths = np.diff(np.append(heads, len(keys)))
-        found = []
+        hits = []
+
+        def report(i: np.ndarray, j: np.ndarray) -> None:
+            a, b = classes[i], classes[j]
+            hits.append(np.stack([keys[j], np.minimum(a, b), np.maximum(a, b), _required(np.minimum(size[i], size[j]))]))
+
         # Long lists: the largest class is compared with the others only, never with itself.
         for head, length in zip(heads[lengths > 64].tolist(), lengths[lengths > 64].tolist()):
             own = classes[head : head + length]
@@ -225,8 +242,7 @@ def _class_pairs(percent: int):
                 high = np.searchsorted(size[head : head + length], 100 * size[i] // percent, side="right")
                 j = entries[low:high]
                 j = j[(classes[j] != classes[i]) & may_link(size, position, i, j)]
-                j = np.unique(classes[j])
-                found.append(np.stack([np.minimum(classes[i], j), np.maximum(classes[i], j)]))
+                report(np.full(len(j), i), j)
         open_, apart = np.flatnonzero(np.repeat(lengths <= 64, lengths)), 0
         while len(open_):
             apart += 1
@@ -236,14 +252,24 @@ def _class_pairs(percent: int):
             near = (keys[open_] == keys[other]) & (percent * size[other] <= 100 * size[open_])
             open_, other = open_[near], other[near]
             hit = (classes[open_] != classes[other]) & may_link(size, position, open_, other)
-            a, b = classes[open_[hit]], classes[other[hit]]
-            found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
-        return np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), dtype=np.int64)
+            report(open_[hit], other[hit])
+        if not hits:
+            return np.zeros((4, 0), dtype=np.int64)
+        key, a, b, required = np.concatenate(hits, axis=1)
+        # Each shingle counts once for a pair of classes; the smallest requirement of its members holds.
+        order = np.lexsort((key, b, a))
+        key, a, b, required = key[order], a[order], b[order], required[order]
+        pair = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)]
+        fresh = pair.copy()
+        fresh[1:] |= key[1:] != key[:-1]
+        heads = np.flatnonzero(pair)
+        if not len(heads):
+            return np.zeros((4, 0), dtype=np.int64)
+        return np.stack([a[heads], b[heads], np.add.reduceat(fresh.astype(np.int64), heads), np.minimum.reduceat(required, heads)])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_run(batches, "shingle"):
-            a, b = pairs_of(table)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["query", "target"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs_of(table)], ["query", "target", "shared", "required"])
 
     return pair
 
@@ -373,7 +399,9 @@ def duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataF
         .repartition("shingle")
         .sortWithinPartitions("shingle", "size")
     )
-    pairs = materialize(lists.mapInArrow(_class_pairs(percent), "query bigint, target bigint").distinct())
+    pairs = lists.mapInArrow(_class_pairs(percent), "query bigint, target bigint, shared bigint, required bigint")
+    pairs = pairs.groupBy("query", "target").agg(F.sum("shared").alias("shared"), F.min("required").alias("required"))
+    pairs = materialize(pairs.where("shared >= required").select("query", "target"))
     counts = classes.groupBy("root").agg(F.count("*").alias("members"))
     touched = pairs.select("query").union(pairs.select("target")).distinct().withColumnRenamed("query", "class")
     members = (
