@@ -35,7 +35,7 @@ LEADERS = 4
 TARGET_BLOCK, QUERY_BLOCK = 256, 1024
 # The order of shingles affects speed only; the most common ones are put last.
 COMMON_SHINGLES = 1 << 18
-COUNTED_AT_ONCE = 4 << 20
+COUNTED_AT_ONCE = 1 << 20
 FILTER_BITS = 23
 
 _PLACES = np.random.default_rng(5).integers(1, 2**63, 2 * LEADERS + 2, dtype=np.uint64) * 2 + 1

@@ -3,14 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.domain_score import score_domain
+from farelake.llm.host_trust import UrlRule, judge_urls
+from farelake.llm.licences import find_licences, known_licences
 from farelake.llm.near_duplicates import duplicate_groups
 from farelake.llm.packing import pack_documents
 from farelake.llm.quality import fit_quality, is_held_out, score_quality
 from farelake.llm.repetition import judge_repetition
 from farelake.llm.sharding import assign_shards
+from farelake.llm.vector_search import nearest_neighbours
+from farelake.llm.word_encoding import decode_corpus, encode_corpus, token_count
 from farelake.plans.tables import read_table
 
 SHARDS = 24
+URL_RULES = [
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+]
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by URL_RULES and its host's standing."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document holds or names."""
+    return find_licences(read_table(spark, tables_dir, "documents"), known_licences(spark))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document; checksums of ids and text stand for both."""
+    coded = decode_corpus(encode_corpus(read_table(spark, tables_dir, "documents")))
+    return coded.select(
+        "doc_id", token_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much closer every document is to the benchmark's texts than to the corpus at large."""
+    return score_domain(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

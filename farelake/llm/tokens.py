@@ -32,8 +32,14 @@ def read_definition(path: str | None) -> str:
         return file.read()
 
 
-def split_ending(word: bytes) -> tuple[bytes, bytes]:
-    """A word and the comma or full stop it ends in, where the two are encoded apart."""
+def word_parts(word: bytes) -> tuple[bytes, bytes]:
+    """The stem and ending that a word is encoded from; many words share a stem.
+
+    The tokenizer lower-cases texts, so ASCII words do not need their capitals.
+    Strings of special tokens are matched before that and stay as they are.
+    """
+    if word.isascii() and b"<|" not in word:
+        word = word.lower()
     if word.endswith(_ENDINGS) and word[-2:-1].isalnum():
         return word[:-1], word[-1:]
     return word, b""
@@ -51,9 +57,11 @@ class WordEncoder(dict):
         self._tokenizer = tokenizer
 
     def __missing__(self, word: bytes) -> bytes:
-        stem, ending = split_ending(word)
+        stem, ending = word_parts(word)
         if ending:
             ids = self[stem] + self[ending]
+        elif stem != word:
+            ids = self[stem]
         else:
             encoding = self._tokenizer.encode(word.decode(), add_special_tokens=False)
             ids = np.array(encoding.ids, dtype="<u4").tobytes()
