@@ -4,7 +4,7 @@ Two documents link when their sets of five-word shingles reach the threshold.
 The join never lists all pairs of a group of copies:
 
 1. Documents with equal sets become one node.
-2. Each node is compared with the leader of every min-hash bucket it falls in.
+2. Each node is compared with the two leaders of every min-hash bucket it falls in.
    Highly similar sets end up in one class at a cost linear in their number.
 3. An index of rare shingles finds all other candidates.  Its lists hold classes
    with their set sizes and positions, so a list of one class is skipped whole,
@@ -31,12 +31,13 @@ from farelake.sources.checkpoints import materialize
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 
-LEADERS = 4
+LEADERS = 12
 TARGET_BLOCK, QUERY_BLOCK = 256, 1024
 # The order of shingles affects speed only; the most common ones are put last.
 COMMON_SHINGLES = 1 << 18
 COUNTED_AT_ONCE = 1 << 20
 FILTER_BITS = 23
+PAIRS_HELD = 1 << 20
 
 _PLACES = np.random.default_rng(5).integers(1, 2**63, 2 * LEADERS + 2, dtype=np.uint64) * 2 + 1
 
@@ -256,20 +257,37 @@ def _class_pairs(percent: int):
         if not hits:
             return np.zeros((4, 0), dtype=np.int64)
         key, a, b, required = np.concatenate(hits, axis=1)
-        # Each shingle counts once for a pair of classes; the smallest requirement of its members holds.
+        # Each shingle counts once for a pair of classes.
         order = np.lexsort((key, b, a))
         key, a, b, required = key[order], a[order], b[order], required[order]
-        pair = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[: len(a)]
-        fresh = pair.copy()
-        fresh[1:] |= key[1:] != key[:-1]
-        heads = np.flatnonzero(pair)
-        if not len(heads):
+        fresh = np.ones(len(a), dtype=np.int64)
+        fresh[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (key[1:] != key[:-1])
+        return summed([np.stack([a, b, fresh, required])])
+
+    def summed(parts: list[np.ndarray]) -> np.ndarray:
+        """One column for each pair: its shared shingles, and the smallest requirement of its members."""
+        a, b, shared, required = np.concatenate(parts, axis=1)
+        if not len(a):
             return np.zeros((4, 0), dtype=np.int64)
-        return np.stack([a[heads], b[heads], np.add.reduceat(fresh.astype(np.int64), heads), np.minimum.reduceat(required, heads)])
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        heads = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+        return np.stack([a[heads], b[heads], np.add.reduceat(shared[order], heads), np.minimum.reduceat(required[order], heads)])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        row = lambda pairs: pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], ["query", "target", "shared", "required"])
         for table in _by_run(batches, "shingle"):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs_of(table)], ["query", "target", "shared", "required"])
+            parts.append(pairs_of(table))
+            held += parts[-1].shape[1]
+            if held >= PAIRS_HELD:
+                parts = [summed(parts)]
+                held = parts[0].shape[1]
+                if held >= PAIRS_HELD // 2:
+                    yield row(parts[0])
+                    parts, held = [], 0
+        if parts:
+            yield row(summed(parts))
 
     return pair
 
@@ -384,7 +402,9 @@ def duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataF
     nodes = materialize(nodes)
 
     buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
-    leaders = materialize(buckets.groupBy("bucket").agg(F.min("node").alias("target"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Two leaders a bucket: a group whose first leader is an outlier still meets another one.
+    leaders = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    leaders = materialize(leaders.select("bucket", F.explode(F.array("low", "high")).alias("target")))
     near = buckets.join(leaders, "bucket").where("node <> target").select(F.col("node").alias("query"), "target").distinct()
     near = materialize(near)
     alone = near.select("query").union(near.select("target")).distinct().select(F.col("query").alias("class"), F.col("query").alias("node"), F.lit(1).alias("members"))
