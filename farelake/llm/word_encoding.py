@@ -18,7 +18,8 @@ from farelake.llm.tokens import WordEncoder, load_tokenizer, read_definition, wo
 from farelake.llm.words import sliced
 
 CHUNK_BYTES = 32 << 20
-ENTRIES_HELD = 500_000
+ENTRIES_HELD = 300_000
+COMPRESSION_LEVEL = 5
 
 _WORDS, _TEXTS = 0, 1
 
@@ -26,7 +27,8 @@ _WORDS, _TEXTS = 0, 1
 def _packed(columns: dict[str, pa.Array]) -> bytes:
     batch = pa.RecordBatch.from_pydict(columns)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=COMPRESSION_LEVEL))
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
