@@ -6,7 +6,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 # A comma or full stop after a letter or digit is always a token run of its own,
 # so a word and the same word before a comma can share one cache entry.
