@@ -10,7 +10,8 @@ Commands:
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.operators import profile, quality, reports
 from farelake.plans.landing import land_and_publish, land_files
@@ -38,6 +39,12 @@ REPORTS = {
 }
 
 
+def _print_all(summary: DataFrame) -> None:
+    """Print a summary with every row: one per status or month."""
+    summary = summary.cache()
+    summary.show(summary.count(), truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description=__doc__.split("\n\n")[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -73,15 +80,15 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"farelake-{args.command}").getOrCreate()
     base = {"base_url": args.base_url} if getattr(args, "base_url", None) else {}
     if args.command == "land":
-        land_files(spark, spark.read.parquet(args.manifest), args.raw, args.ledger, **base).show(truncate=False)
+        statuses = land_files(spark, spark.read.parquet(args.manifest), args.raw, args.ledger, **base)
+        _print_all(statuses.groupBy("status").agg(F.count("*").alias("sources"), F.sum("bytes").alias("bytes")).orderBy("status"))
     elif args.command == "publish":
-        publish_trips(spark, args.raw, args.curated, args.table).groupBy("year", "month").count().orderBy(
-            "year", "month"
-        ).show(100)
+        table = publish_trips(spark, args.raw, args.curated, args.table)
+        _print_all(table.groupBy("year", "month").count().orderBy("year", "month"))
     elif args.command == "run":
         manifest = spark.read.parquet(args.manifest)
         table = land_and_publish(spark, manifest, args.raw, args.ledger, args.curated, args.table, **base)
-        table.groupBy("year", "month").count().orderBy("year", "month").show(100)
+        _print_all(table.groupBy("year", "month").count().orderBy("year", "month"))
     else:
         trips = spark.table(args.table) if args.table else curated_trips(spark, args.tables)
         REPORTS[args.name](trips).write.mode("overwrite").parquet(args.out)

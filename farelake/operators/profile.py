@@ -85,7 +85,7 @@ def value_counts_by_range(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     rolled = (
-        long.rollup("column_name", "value")
+        long.groupingSets([["column_name", "value"], ["column_name"]], "column_name", "value")
         .agg(
             F.grouping_id().alias("level"),
             F.count(F.lit(1)).alias("cnt"),
@@ -146,12 +146,10 @@ def quantiles_from_counts(ranged: DataFrame, probabilities: Sequence[float] = QU
         & (F.col("w.rank") >= F.col("r.start"))
         & (F.col("w.rank") < F.col("r.end")),
     ).select(F.col("w.column_name").alias("column_name"), "w.p", "w.pos", "w.rank", "r.value")
-    return hits.groupBy("column_name", "p").agg(
-        (
-            F.min_by("value", "rank")
-            + (F.first("pos") - F.min("rank")) * (F.max_by("value", "rank") - F.min_by("value", "rank"))
-        ).alias("value")
-    )
+    low, high = F.min_by("value", "rank"), F.max_by("value", "rank")
+    # Equal neighbours need no interpolation, which would turn two infinities into NaN.
+    between = F.when(low == high, low).otherwise(low + (F.first("pos") - F.min("rank")) * (high - low))
+    return hits.groupBy("column_name", "p").agg(between.alias("value"))
 
 
 def exact_quantiles(
@@ -241,11 +239,12 @@ def histogram(df: DataFrame, column: str, width: float) -> DataFrame:
 def pearson(a: Column, b: Column) -> Column:
     """Pearson correlation over rows where both are non-NULL, as one aggregate.
 
-    NULL with fewer than two such rows or a constant side; never NaN and
-    never a division error.  ``correlation_matrix`` computes the same value
+    NULL with fewer than two such rows, a constant side or a NaN or infinite
+    value; never NaN and never a division error.  ``correlation_matrix`` computes the same value
     faster for many pairs.
     """
-    return F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
+    ratio = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
+    return F.when(~F.isnan(ratio), ratio)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

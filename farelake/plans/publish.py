@@ -24,13 +24,17 @@ from farelake.plans.workspace import fresh_folder, fresh_table_name
 from farelake.schema import PARTITION_KEYS
 from farelake.sources import catalog
 from farelake.sources.curated import EmptyInput, scan_curated, write_partitioned
-from farelake.sources.raw_files import read_unified
+from farelake.sources.raw_files import path_part, read_unified
 
 
 class NothingToPublish(RuntimeError):
     """The raw zone holds no trip files; publishing would erase the table."""
 
 
+class TableNameTaken(ValueError):
+    """The table name already stands for another dataset."""
+
+
 def publish_trips(
     spark: SparkSession,
     raw_location: str | Sequence[str],
@@ -38,6 +42,10 @@ def publish_trips(
     table: str,
 ) -> DataFrame:
     """Rebuild the curated table from every raw file and register it; returns it by name."""
+    if spark.catalog.tableExists(table):
+        owned = catalog.table_location(spark, table)
+        if path_part(owned) != path_part(curated_path):
+            raise TableNameTaken(f"{table} is the table of {owned}, not of {curated_path}")
     curated = curate_trips(read_unified(spark, raw_location))
     try:
         write_partitioned(curated, curated_path, PARTITION_KEYS, require_rows=True)

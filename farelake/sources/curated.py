@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schema import CURATED_SCHEMA, PARTITION_KEYS
 
@@ -16,69 +15,15 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-# A partition with fewer rows than this is gathered into few files by a rebalance.
-SMALL_PARTITION_ROWS = 2_000_000
-# Beyond this many small partitions the layout is fragmented anyway: rebalance everything.
-MAX_SMALL_PARTITIONS = 1000
-
-
 class EmptyInput(ValueError):
     """A write that must not replace existing data was given no rows."""
 
 
-def _key_match(keys: Sequence[str], values: tuple) -> Column:
-    condition = F.lit(True)
-    for key, value in zip(keys, values):
-        condition = condition & F.col(key).eqNullSafe(F.lit(value))
-    return condition
-
-
-def balance_for_write(
-    df: DataFrame,
-    keys: Sequence[str],
-    balance: str = "auto",
-    small_partition_rows: int = SMALL_PARTITION_ROWS,
-    require_rows: bool = False,
-) -> DataFrame:
-    """Arrange rows so a partitioned write makes few, well-sized files.
-
-    ``"none"``: each task writes its own files for the partitions it holds;
-    no shuffle.  ``"all"``: rebalance on the keys, so adaptive execution
-    cuts large partitions into advisory-sized writers and merges small ones.
-    ``"auto"``: count rows per key value first (one row per partition comes
-    back), write the large partitions where they are, and send only the
-    small ones through a rebalance.  Monthly drops already arrive by month,
-    so their large months need no shuffle, while the stray months that
-    every task holds a few rows of land in a few files instead of one per
-    task.  With ``require_rows`` an input without rows raises ``EmptyInput``
-    (the ``"auto"`` count pass tells at no extra cost).
-    """
-    if balance not in ("none", "all", "auto"):
-        raise ValueError(f"unknown balance {balance!r}")
-    if balance != "auto":
-        if require_rows and not df.take(1):
-            raise EmptyInput("no rows to write")
-        return df if balance == "none" else df.hint("rebalance", *keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
-    if require_rows and not sizes:
-        raise EmptyInput("no rows to write")
-    small = [tuple(row[k] for k in keys) for row in sizes if row["n"] < small_partition_rows]
-    if not small:
-        return df
-    if len(small) == len(sizes) or len(small) > MAX_SMALL_PARTITIONS:
-        return df.hint("rebalance", *keys)
-    is_small = F.lit(False)
-    for values in small:
-        is_small = is_small | _key_match(keys, values)
-    return df.where(~is_small).unionByName(df.where(is_small).hint("rebalance", *keys))
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
     keys: Sequence[str] = PARTITION_KEYS,
     dynamic: bool = False,
-    balance: str = "auto",
     require_rows: bool = False,
 ) -> None:
     """Write Parquet under ``path`` in one folder per key value, nested in key order.
@@ -86,11 +31,14 @@ def write_partitioned(
     By default everything under ``path`` is replaced.  With ``dynamic`` only
     the partitions that receive rows are replaced and all other folders are
     left untouched.  NULL keys go to the ``__HIVE_DEFAULT_PARTITION__``
-    folder and read back as NULL.  ``balance`` chooses how rows reach the
-    writers; see ``balance_for_write``.  With ``require_rows`` an empty input
-    raises ``EmptyInput`` before anything is replaced.
+    folder and read back as NULL.  Rows are rebalanced on the keys, so adaptive
+    execution gives a large partition several well-sized files and a small one
+    a single file, from one scan of the input.  With ``require_rows`` an empty
+    input raises ``EmptyInput`` before anything is replaced.
     """
-    writer = balance_for_write(df, keys, balance, require_rows=require_rows).write.mode("overwrite").partitionBy(*keys)
+    if require_rows and df.isEmpty():
+        raise EmptyInput("no rows to write")
+    writer = df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 

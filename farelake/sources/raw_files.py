@@ -8,10 +8,9 @@ groups are combined with a by-name union.  A raw zone of thousands of
 monthly files has only a handful of layouts, so the plan has a handful of
 scans, not one per file.
 
-Footers are read with pyarrow, on the driver for a few files and by a
-Spark job on the executors for many; Spark itself reads one file of each
-new layout to fix its Spark types.  Only file metadata ever reaches the
-driver.
+Footers are read with pyarrow by a Spark job on the executors; Spark itself
+reads one file of each new layout to fix its Spark types.  Only file metadata
+ever reaches the driver.
 """
 
 import os
@@ -27,9 +26,6 @@ from pyspark.sql import types as T
 from farelake.operators.conform import convert, union_by_name
 from farelake.schema import RAW_SCHEMA
 
-# Above this many files, footers are read by executors rather than the driver.
-DRIVER_FOOTER_LIMIT = 32
-
 
 class MissingColumnError(ValueError):
     """A raw file lacks one of the required columns."""
@@ -46,13 +42,18 @@ class SchemaGroup:
         return T.StructType([T.StructField(actual, dtype) for _, actual, dtype in self.fields])
 
 
-def _path_part(path: str) -> str:
+def path_part(path: str) -> str:
     """The path of a location without scheme and authority, without a trailing slash."""
     match = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(.*)$", path)
     part = match.group(2) if match else os.path.abspath(path)
     return part.rstrip("/") or "/"
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the signs escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def _listed(frame: DataFrame) -> list[str]:
     # inputFiles() gives URIs; Spark and Hadoop take paths, where "%" and blanks are literal.
     return sorted(unquote(uri) for uri in frame.inputFiles())
@@ -74,12 +75,12 @@ def list_parquet_files(spark: SparkSession, location: str | Sequence[str]) -> li
             .option("recursiveFileLookup", "true")
             .load(location)
         )
-        root = _path_part(location)
-        return [p for p in _listed(listing) if _path_part(p.rsplit("/", 1)[0]) == root]
+        root = path_part(location)
+        return [p for p in _listed(listing) if path_part(p.rsplit("/", 1)[0]) == root]
     paths = list(location)
     if not paths:
         return []
-    return _listed(spark.read.format("binaryFile").load(paths))
+    return _listed(spark.read.format("binaryFile").load([literal_path(p) for p in paths]))
 
 
 def _match(names: Iterable[str], required: str) -> str | None:
@@ -91,7 +92,7 @@ def _match(names: Iterable[str], required: str) -> str | None:
 
 def _footer_fields_on_driver(spark: SparkSession, path: str, required: Sequence[str]):
     """Spark's own reading of one file's footer: (required, file's name, Spark type) per column."""
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.parquet(literal_path(path)).schema
     types = {f.name: f.dataType for f in schema.fields}
     out = []
     for name in required:
@@ -168,7 +169,7 @@ def _spark_fields(spark: SparkSession, signature: str | None, path: str, require
     return _LAYOUT_TYPES[key]
 
 
-def _footer_signatures_on_executors(spark: SparkSession, paths: Sequence[str], required: Sequence[str]):
+def _footer_signatures(spark: SparkSession, paths: Sequence[str], required: Sequence[str]):
     """One row per file with its footer signature, read by executors."""
     signature = _signature_reader(required)
 
@@ -184,7 +185,7 @@ def _footer_signatures_on_executors(spark: SparkSession, paths: Sequence[str], r
 
 
 def _layouts(
-    spark: SparkSession, paths: Sequence[str], required: Sequence[str], driver_limit: int | None
+    spark: SparkSession, paths: Sequence[str], required: Sequence[str]
 ) -> list[SchemaGroup]:
     """Group ``paths`` by the spelling and Spark type of each required column.
 
@@ -193,21 +194,8 @@ def _layouts(
     """
     if not paths:
         return []
-    if driver_limit is None:
-        driver_limit = DRIVER_FOOTER_LIMIT
-    if len(paths) <= driver_limit:
-        signature = _signature_reader(required)
-        by_signature = [(signature(p), p) for p in paths]
-    else:
-        # One row per layout comes back; files pyarrow cannot open form the NULL layout
-        # and are read by Spark one by one.
-        layouts = (
-            _footer_signatures_on_executors(spark, paths, required)
-            .groupBy("signature")
-            .agg(F.array_sort(F.collect_list("path")).alias("paths"))
-            .collect()
-        )
-        by_signature = [(row["signature"], p) for row in layouts for p in row["paths"]]
+    # Files pyarrow cannot open have no signature and are read by Spark one by one.
+    by_signature = [(row["signature"], row["path"]) for row in _footer_signatures(spark, paths, required).collect()]
     groups: dict[tuple, list[str]] = {}
     for sig, path in sorted(by_signature, key=lambda sp: sp[1]):
         groups.setdefault(_spark_fields(spark, sig, path, required), []).append(path)
@@ -218,10 +206,9 @@ def schema_groups(
     spark: SparkSession,
     paths: Sequence[str],
     required: Sequence[str] = tuple(RAW_SCHEMA.fieldNames()),
-    driver_limit: int | None = None,
 ) -> list[SchemaGroup]:
     """Group ``paths`` by layout; raise ``MissingColumnError`` naming a file that lacks a column."""
-    groups = _layouts(spark, paths, required, driver_limit)
+    groups = _layouts(spark, paths, required)
     for group in groups:
         missing = [name for name, actual, _ in group.fields if actual is None]
         if missing:
@@ -236,14 +223,13 @@ def scan_parquet_files(
 ) -> list[DataFrame]:
     """One DataFrame per layout, each reading only the required columns in its files' own types."""
     groups = schema_groups(spark, list_parquet_files(spark, location), required)
-    return [spark.read.schema(g.read_schema()).parquet(*g.paths) for g in groups]
+    return [spark.read.schema(g.read_schema()).parquet(*map(literal_path, g.paths)) for g in groups]
 
 
 def read_unified(
     spark: SparkSession,
     location: str | Sequence[str],
     schema: T.StructType = RAW_SCHEMA,
-    driver_limit: int | None = None,
 ) -> DataFrame:
     """All rows of all raw files as one table in ``schema``, duplicates kept.
 
@@ -253,13 +239,13 @@ def read_unified(
     without Parquet files gives an empty table with this schema.
     """
     paths = list_parquet_files(spark, location)
-    groups = schema_groups(spark, paths, schema.fieldNames(), driver_limit)
+    groups = schema_groups(spark, paths, schema.fieldNames())
     if not groups:
         return spark.createDataFrame([], schema)
     targets = {f.name: f.dataType for f in schema.fields}
     frames = []
     for group in groups:
-        scan = spark.read.schema(group.read_schema()).parquet(*group.paths)
+        scan = spark.read.schema(group.read_schema()).parquet(*map(literal_path, group.paths))
         frames.append(
             scan.select(
                 *[
@@ -275,7 +261,6 @@ def raw_schema_report(
     spark: SparkSession,
     location: str | Sequence[str],
     schema: T.StructType = RAW_SCHEMA,
-    driver_limit: int | None = None,
 ) -> DataFrame:
     """Per file and required column: the type found, the target type and presence.
 
@@ -285,7 +270,7 @@ def raw_schema_report(
     layouts, so a raw zone of any size is reported without a driver loop
     over its files.
     """
-    groups = _layouts(spark, list_parquet_files(spark, location), schema.fieldNames(), driver_limit)
+    groups = _layouts(spark, list_parquet_files(spark, location), schema.fieldNames())
     layout_rows = [
         (i, pos, name, dtype.simpleString() if dtype else None, target.dataType.simpleString(), actual is not None)
         for i, group in enumerate(groups)

@@ -12,9 +12,11 @@ curated exactly once across stops and restarts.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.operators.curate import curate_trips
 from farelake.schema import CURATED_SCHEMA, PARTITION_KEYS
+from farelake.sources.catalog import register_external_table
 from farelake.sources.raw_files import read_unified
 from farelake.streaming.runner import file_stream, run, start
 
@@ -58,3 +60,13 @@ def read_stream_curated(spark: SparkSession, curated_path: str) -> DataFrame:
     return spark.read.parquet(curated_path).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in CURATED_SCHEMA.fields]
     )
+
+
+def register_stream_curated(spark: SparkSession, name: str, curated_path: str) -> DataFrame:
+    """Declare the incrementally curated trips as a table, or show it the batches that came since.
+
+    Its partitions have the batch as a third level below year and month.
+    """
+    batch = T.StructField(BATCH_COLUMN, T.IntegerType())
+    schema = T.StructType([*CURATED_SCHEMA.fields, batch])
+    return register_external_table(spark, name, curated_path, schema, (*PARTITION_KEYS, BATCH_COLUMN))

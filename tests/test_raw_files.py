@@ -50,22 +50,20 @@ def _drifted_folder(root):
     ]
 
 
-@pytest.mark.parametrize("driver_limit", [32, 0])
-def test_drifted_files_read_as_one_table(spark, scratch, driver_limit):
+def test_drifted_files_read_as_one_table(spark, scratch):
     expected = _drifted_folder(f"{scratch}/raw")
     paths = raw_files.list_parquet_files(spark, f"{scratch}/raw")
-    groups = schema_groups(spark, paths, driver_limit=driver_limit)
+    groups = schema_groups(spark, paths)
     assert len(paths) == 5 and len(groups) == 4
     assert sorted(len(g.paths) for g in groups) == [1, 1, 1, 2]
-    df = read_unified(spark, f"{scratch}/raw", driver_limit=driver_limit)
+    df = read_unified(spark, f"{scratch}/raw")
     assert df.schema == RAW_SCHEMA
     assert_same_rows(df.collect(), expected)
 
 
-@pytest.mark.parametrize("driver_limit", [32, 0])
-def test_schema_report_on_executors_matches_driver(spark, sf001, driver_limit):
+def test_schema_report(spark, sf001):
     paths = [f"{sf001}/{t}.parquet" for t in ("taxi_trips", "taxi_trips_legacy", "taxi_trips_reissue")]
-    rows = raw_files.raw_schema_report(spark, paths, driver_limit=driver_limit).collect()
+    rows = raw_files.raw_schema_report(spark, paths).collect()
     got = {(r.source, r.column_name): (r.source_type, r.present) for r in rows}
     assert got[("taxi_trips_legacy", "VendorID")] == ("bigint", True)
     assert got[("taxi_trips_legacy", "tpep_pickup_datetime")] == ("string", True)
@@ -94,9 +92,9 @@ def test_files_pyarrow_cannot_open_are_read_by_spark(spark, scratch, monkeypatch
     expected = _drifted_folder(f"{scratch}/raw")
     monkeypatch.setattr(raw_files, "_signature_reader", lambda required: (lambda path: None))
     for limit in (32, 0):
-        groups = schema_groups(spark, raw_files.list_parquet_files(spark, f"{scratch}/raw"), driver_limit=limit)
+        groups = schema_groups(spark, raw_files.list_parquet_files(spark, f"{scratch}/raw"))
         assert len(groups) == 4
-        assert_same_rows(read_unified(spark, f"{scratch}/raw", driver_limit=limit).collect(), expected)
+        assert_same_rows(read_unified(spark, f"{scratch}/raw").collect(), expected)
 
 
 def test_odd_file_names_and_subfolders(spark, sf0001, scratch):

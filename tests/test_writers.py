@@ -3,11 +3,10 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.operators.curate import curate_trips
 from farelake.plans.tables import drop_paths
-from farelake.sources.curated import balance_for_write, scan_curated, write_overwrite, write_partitioned
+from farelake.sources.curated import EmptyInput, scan_curated, write_overwrite, write_partitioned
 from farelake.sources.raw_files import read_unified
 from tests.conftest import assert_same_rows
 
@@ -20,28 +19,20 @@ def _files(folder):
     return [n for n in os.listdir(folder) if n.endswith(".parquet")]
 
 
-@pytest.mark.parametrize("balance", ["none", "all", "auto"])
-def test_partitioned_write_reads_back_equal(spark, sf001, scratch, balance):
-    curated = _curated(spark, sf001)
-    write_partitioned(curated, f"{scratch}/out", balance=balance)
+def test_partitioned_write_reads_back_equal(spark, sf001, scratch):
+    curated = _curated(spark, sf001).repartition(6)
+    write_partitioned(curated, f"{scratch}/out")
     assert_same_rows(scan_curated(spark, f"{scratch}/out").collect(), curated.collect())
-    assert os.path.isdir(f"{scratch}/out/year=2023/month=3")
+    assert len(_files(f"{scratch}/out/year=2023/month=3")) == 1
     assert os.path.isdir(f"{scratch}/out/year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__")
 
 
-def test_auto_balance_gathers_only_small_partitions(spark, sf001, scratch):
-    curated = _curated(spark, sf001).repartition(6)
-    arranged = balance_for_write(curated, ["year", "month"], "auto", small_partition_rows=1000)
-    folder = f"{scratch}/auto"
-    counts = {(r.year, r.month): r.n for r in curated.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
-    arranged.write.partitionBy("year", "month").parquet(folder)
-    for (year, month), n in counts.items():
-        y = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-        m = "__HIVE_DEFAULT_PARTITION__" if month is None else month
-        files = _files(f"{folder}/year={y}/month={m}")
-        if n < 1000:
-            assert len(files) == 1, (year, month, files)
-    assert_same_rows(scan_curated(spark, folder).collect(), curated.collect())
+def test_required_rows_are_checked_before_anything_is_replaced(spark, sf001, scratch):
+    curated = _curated(spark, sf001)
+    write_partitioned(curated, f"{scratch}/out")
+    with pytest.raises(EmptyInput):
+        write_partitioned(curated.where("false"), f"{scratch}/out", require_rows=True)
+    assert scan_curated(spark, f"{scratch}/out").count() == curated.count()
 
 
 def test_overwrite_replaces_content_and_keeps_schema_when_empty(spark, sf001, scratch):
