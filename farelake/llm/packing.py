@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from farelake.llm.tokens import read_definition, word_encoder
+from farelake.llm.tokens import WordEncoder, load_tokenizer, read_definition
 from farelake.llm.words import sliced
 
 WINDOW_TOKENS = 2048
@@ -141,13 +141,15 @@ def pack_documents(
         return pa.RecordBatch.from_arrays(columns, names=names), first + int(sequence.max()) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(definition), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = WordEncoder(load_tokenizer(definition)), np.array([end_id], dtype="<u4").tobytes()
         first = TaskContext.get().partitionId() << _PARTITION_SHIFT
         ids, tokens, held = [], [], 0
         for batch in sliced(batches):
             ids += batch.column("doc_id").to_pylist()
-            for text in batch.column("text").cast(pa.large_binary()).to_pylist():
-                tokens.append(encoder.encode(text or b"") + end)
+            texts = [text or b"" for text in batch.column("text").cast(pa.large_binary()).to_pylist()]
+            encoder.learn(texts)
+            for text in texts:
+                tokens.append(encoder.encode(text) + end)
                 held += len(tokens[-1]) // 4
             if held >= group_tokens:
                 rows, first = emit(ids, tokens, first)

@@ -1,12 +1,14 @@
 """Encoding whole texts with a tokenizer file whose tokens never cross white space."""
 
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 500_000
+WORDS_TOGETHER = 2_000
 
 # A comma or full stop after a letter or digit is always a token run of its own,
 # so a word and the same word before a comma can share one cache entry.
@@ -18,6 +20,7 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -49,12 +52,34 @@ class WordEncoder(dict):
     """Ids of white-space separated words as little-endian unsigned 32-bit integers.
 
     Known words are dictionary hits.  The memory is bounded: past
-    ``CACHED_WORDS`` entries the dictionary starts afresh between texts.
+    ``CACHED_WORDS`` entries the dictionary starts afresh with the next ``learn``.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self._tokenizer = tokenizer
+        special = (t for t in tokenizer.get_added_tokens_decoder().values() if t.special and not t.normalized)
+        self._mark = next((t.content for t in special if t.content.startswith("<|")), None)
+
+    def learn(self, texts: Iterable[bytes]) -> None:
+        """Encode the unknown words of ``texts`` together, which costs far less than one by one.
+
+        Words are joined by a special token, whose id then marks where each one ends.
+        """
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        words: set[bytes] = set()
+        for text in texts:
+            words.update(text.split())
+        stems = {word_parts(word)[0] for word in words.difference(self)}.difference(self)
+        stems = [stem for stem in stems if stem and b"<|" not in stem]
+        for start in range(0, len(stems) if self._mark else 0, WORDS_TOGETHER):
+            part = stems[start : start + WORDS_TOGETHER]
+            joined = self._mark.join(stem.decode() for stem in part)
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+            marks = 4 * np.flatnonzero(ids == self._tokenizer.token_to_id(self._mark))
+            data = ids.tobytes()
+            self.update(zip(part, (data[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]))))
 
     def __missing__(self, word: bytes) -> bytes:
         stem, ending = word_parts(word)
@@ -69,12 +94,4 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
         return b"".join(map(self.__getitem__, text.split()))
-
-
-@lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker, shared by the tasks it runs."""
-    return WordEncoder(load_tokenizer(definition))

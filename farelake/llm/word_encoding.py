@@ -82,14 +82,15 @@ def _encode_words(definition: str):
             yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk]), "kind": pa.array([_WORDS], pa.int32()), "data": pa.array([data])})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
-        last, ids, held = None, b"", 0
+        encoder, held = WordEncoder(load_tokenizer(definition)), 0
         by_chunk: dict[int, tuple[list, list]] = {}
         for batch in batches:
-            for chunk, word in zip(batch.column("chunk").to_pylist(), batch.column("word").to_pylist()):
-                if word != last:
-                    found = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                    last, ids = word, np.array(found, dtype="<u4").tobytes()
+            listed = batch.column("word").to_pylist()
+            # Words come in order, so only the last one can go on in the next batch.
+            encoder.clear()
+            encoder.learn(listed)
+            for chunk, word in zip(batch.column("chunk").to_pylist(), listed):
+                ids = encoder[word]
                 words, encoded = by_chunk.setdefault(chunk, ([], []))
                 words.append(word)
                 encoded.append(ids)
