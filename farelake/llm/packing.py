@@ -109,7 +109,7 @@ def pack_documents(
     tokenizer: str | None = None,
     window: int = WINDOW_TOKENS,
     end_id: int = END_OF_DOCUMENT,
-    group_tokens: int = 4 << 20,
+    group_tokens: int = 2 << 20,
 ) -> DataFrame:
     """One row per piece of a document (doc_id, text), with its token ids and place.
 
