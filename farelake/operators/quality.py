@@ -77,3 +77,20 @@ def reversal_share_by_month(curated: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(negative), F.count("total_amount")).alias("share"),
         F.sum(F.when(negative, F.col("total_amount"))).alias("reversed_amount"),
     )
+
+
+def compare_copies(raw: DataFrame, published: DataFrame) -> DataFrame:
+    """Per pickup month: rows on each side, and copies that one side has beyond the other.
+
+    Rows are equal if all their columns are, NULLs included.  ``missing_rows``
+    are copies the published side lacks, ``surplus_rows`` those it has too many.
+    """
+    columns = raw.columns
+    sides = raw.withColumn("side", F.lit(1)).unionByName(published.select(*columns).withColumn("side", F.lit(0)))
+    copies = sides.groupBy(*columns).agg(F.count_if(F.col("side") == 1).alias("r"), F.count_if(F.col("side") == 0).alias("p"))
+    return copies.groupBy("year", "month").agg(
+        F.sum("r").alias("raw_rows"),
+        F.sum("p").alias("published_rows"),
+        F.sum(F.greatest(F.col("r") - F.col("p"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("p") - F.col("r"), F.lit(0))).alias("surplus_rows"),
+    )

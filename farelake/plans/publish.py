@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.curate import curate_trips
+from farelake.operators.quality import compare_copies
 from farelake.operators.reports import monthly_avg_amount as monthly_report
 from farelake.plans.tables import (
     CURATED_TRIPS_SQL,
@@ -142,6 +143,11 @@ def reissue_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def audit_published(spark: SparkSession, raw_location: str | Sequence[str], table: str) -> DataFrame:
+    """Lost, stale and doubled rows of a published table, per pickup month, against the raw files."""
+    return compare_copies(curate_trips(read_unified(spark, raw_location)), spark.table(table))
+
+
 # The same results in DuckDB SQL, for the tests.
 _REISSUE_SQL = """
 reissue AS (

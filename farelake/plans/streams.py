@@ -6,8 +6,9 @@ a service would keep the same folders across restarts instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans.tables import CURRENT_DROP, LEDGER, LEGACY_DROP
-from farelake.plans.workspace import fresh_folder
+from farelake.plans.tables import CURATED_TRIPS_SQL, CURRENT_DROP, LEDGER, LEGACY_DROP
+from farelake.plans.workspace import fresh_folder, fresh_table_name
+from farelake.schema import CURATED_SCHEMA
 from farelake.streaming import curation, landing
 from farelake.streaming import reports as live
 
@@ -19,23 +20,23 @@ def _report(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
         report,
         tables_dir,
         f"{folder}/checkpoint",
-        f"{folder}/result",
+        f"{folder}/totals",
         file_glob=f"{CURRENT_DROP}.parquet",
     )
 
 
 def stream_monthly_avg_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly mean amount for January to May 2023, kept by a streaming aggregate."""
+    """Monthly mean amount for January to May 2023, kept up to date file by file."""
     return _report(spark, tables_dir, "monthly_avg_amount")
 
 
 def stream_hourly_avg_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean passenger count per pickup hour, kept by a streaming aggregate."""
+    """Mean passenger count per pickup hour, kept up to date file by file."""
     return _report(spark, tables_dir, "hourly_avg_passengers")
 
 
 def stream_out_of_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips outside January to May 2023 per pickup month, kept by a streaming aggregate."""
+    """Trips outside January to May 2023 per pickup month, kept up to date file by file."""
     return _report(spark, tables_dir, "out_of_period_counts")
 
 
@@ -53,6 +54,37 @@ def stream_curate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curation.read_stream_curated(spark, f"{folder}/curated")
 
 
+def stream_publish_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both drops published as a table while they arrive, across a stop; read back by name."""
+    folder, table = fresh_folder(spark, "stream-publish"), fresh_table_name("live_trips")
+    # The first run ends after the older drop; the second carries on from its checkpoint.
+    for drops in (LEGACY_DROP, f"{{{LEGACY_DROP},{CURRENT_DROP}}}"):
+        curation.stream_curate_trips(
+            spark,
+            tables_dir,
+            f"{folder}/curated",
+            f"{folder}/checkpoint",
+            file_glob=f"{drops}.parquet",
+            max_files_per_trigger=1,
+            table=table,
+        )
+    return spark.table(table).select(*CURATED_SCHEMA.fieldNames())
+
+
+def stream_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly, hourly and out-of-period reports over both drops, kept file by file."""
+    folder = fresh_folder(spark, "stream-reports")
+    live.keep_totals(
+        spark,
+        tables_dir,
+        f"{folder}/checkpoint",
+        f"{folder}/totals",
+        file_glob=f"{{{CURRENT_DROP},{LEGACY_DROP}}}.parquet",
+        max_files_per_trigger=1,
+    )
+    return live.read_all_reports(spark, f"{folder}/totals")
+
+
 def stream_landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current landing state per URL, kept as ledger rows stream in."""
     folder = fresh_folder(spark, "stream-ledger")
@@ -91,3 +123,14 @@ SELECT a.url, count(*) AS attempts, max(a.attempted_at) AS last_attempted_at,
        bool_or(a.status = 'landed') AS ever_landed
 FROM attempts a JOIN last USING (url)
 GROUP BY a.url"""
+
+STREAM_TRIP_REPORTS_SQL = f"""{CURATED_TRIPS_SQL},
+placed AS (SELECT *, coalesce(year = 2023 AND month BETWEEN 1 AND 5, false) AS inside FROM trips)
+SELECT 'monthly_avg_amount' AS report, year, month, CAST(NULL AS INTEGER) AS pickup_hour, avg(total_amount) AS value
+FROM placed WHERE inside GROUP BY year, month
+UNION ALL
+SELECT 'hourly_avg_passengers', NULL, NULL, CAST(hour(pickup_datetime) AS INTEGER) AS h, avg(passenger_count)
+FROM placed GROUP BY h
+UNION ALL
+SELECT 'out_of_period_counts', year, month, NULL, CAST(count(*) AS DOUBLE)
+FROM placed WHERE NOT inside GROUP BY year, month"""

@@ -80,3 +80,10 @@ trips AS (
     FROM unified
 )"""
 )
+
+ZONED_TRIPS_SQL = f"""
+WITH zoned AS (
+    SELECT PULocationID, DOLocationID, total_amount, tpep_pickup_datetime AS pickup_datetime FROM taxi_trips
+    UNION ALL
+    SELECT PULocationID, DOLocationID, total_amount, {_parsed('tpep_pickup_datetime')} FROM taxi_trips_legacy
+)"""

@@ -21,6 +21,16 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# What the zone reports read of the raw files.
+ZONE_SCHEMA = T.StructType(
+    [
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+    ]
+)
+
 CURATED_SCHEMA = T.StructType(
     [
         T.StructField("VendorID", T.IntegerType()),

@@ -18,13 +18,14 @@ from farelake.operators.curate import curate_trips
 from farelake.schema import CURATED_SCHEMA, PARTITION_KEYS
 from farelake.sources.catalog import register_external_table
 from farelake.sources.raw_files import read_unified
-from farelake.streaming.runner import file_stream, run, start
+from farelake.streaming.runner import path_stream, run, start
 
 BATCH_COLUMN = "ingest_batch"
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def curate_batch(curated_path: str):
+def curate_batch(curated_path: str, table: str | None = None):
+    """A batch handler that curates the given files; with ``table`` their rows show up there at once."""
+
     def write(files: DataFrame, batch_id: int) -> None:
         paths = [row["path"] for row in files.collect()]
         if not paths:
@@ -37,6 +38,8 @@ def curate_batch(curated_path: str):
             .partitionBy(*PARTITION_KEYS, BATCH_COLUMN)
             .parquet(curated_path)
         )
+        if table:
+            register_stream_curated(spark, table, curated_path)
 
     return write
 
@@ -49,10 +52,15 @@ def stream_curate_trips(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    table: str | None = None,
 ) -> None:
-    """Curate every raw file not yet processed, then return (or keep going with ``trigger``)."""
-    files = file_stream(spark, raw_dir, _LISTING_SCHEMA, file_glob, max_files_per_trigger, fmt="binaryFile")
-    run(start(files.select("path"), checkpoint, curate_batch(curated_path), "append", trigger))
+    """Curate every raw file not yet processed, then return (or keep going with ``trigger``).
+
+    With ``table`` the trips are published under that name, which is declared
+    if absent and gets the new rows after every micro-batch.
+    """
+    files = path_stream(spark, raw_dir, file_glob, max_files_per_trigger)
+    run(start(files, checkpoint, curate_batch(curated_path, table), "append", trigger))
 
 
 def read_stream_curated(spark: SparkSession, curated_path: str) -> DataFrame:

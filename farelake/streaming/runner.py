@@ -31,12 +31,12 @@ def file_stream(
     return reader.load(folder)
 
 
-def batch_schema(spark: SparkSession, folder: str, file_glob: str | None = None):
-    """The schema of the files already in ``folder``, to declare the stream with."""
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder).schema
+def path_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Paths of the files arriving in ``folder`` as a stream; contents are not read."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return file_stream(spark, folder, schema, file_glob, max_files_per_trigger, fmt="binaryFile").select("path")
 
 
 def start(

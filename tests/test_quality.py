@@ -47,3 +47,11 @@ def test_durations_and_copies_on_made_up_rows(spark):
     assert (copies.repeated_rows, copies.extra_copies) == (1, 2)
     vendors = {r.VendorID: r for r in quality.vendor_monthly_summary(df).collect()}
     assert vendors[2].reversals == 1 and vendors[None].trips == 1 and vendors[1].trips == 4
+
+
+def test_copies_are_compared_with_nulls_and_repeats(spark):
+    # Made-up rows: one lost copy, one stale row and one month that only the table has.
+    raw = spark.createDataFrame([(1, 2023, 1), (1, 2023, 1), (None, None, None)], "VendorID int, year int, month int")
+    published = spark.createDataFrame([(2023, 1, 1), (2023, 1, 2), (2023, 2, 3), (None, None, None)], "year int, month int, VendorID int")
+    got = {tuple(r) for r in quality.compare_copies(raw, published).collect()}
+    assert got == {(2023, 1, 2, 2, 1, 1), (2023, 2, 0, 1, 0, 1), (None, None, 1, 1, 0, 0)}

@@ -51,6 +51,20 @@ def test_registered_stream_reports_match_batch(spark, sf001):
     )
 
 
+def test_live_reports_read_both_layouts_across_restart(spark, sf0001, scratch):
+    raw, ck, totals = f"{scratch}/raw", f"{scratch}/ck", f"{scratch}/totals"
+    _arrive([f"{sf0001}/taxi_trips_legacy.parquet"], raw)
+    live.keep_totals(spark, raw, ck, totals)
+    _arrive([f"{sf0001}/taxi_trips.parquet"], raw)
+    live.keep_totals(spark, raw, ck, totals)
+    live.keep_totals(spark, raw, ck, totals)
+    assert_same_rows(live.read_all_reports(spark, totals).collect(), duck(sf0001, streams.STREAM_TRIP_REPORTS_SQL))
+
+
+def test_live_table_shows_every_trip_once_after_restart(spark, sf0001):
+    assert_same_rows(streams.stream_publish_trips(spark, sf0001).collect(), duck(sf0001, reports.CURATED_SQL))
+
+
 def test_stream_curation_exactly_once_across_restart(spark, sf001, scratch):
     raw, curated, ck = f"{scratch}/raw", f"{scratch}/curated", f"{scratch}/ck"
     _arrive([f"{sf001}/taxi_trips_legacy.parquet"], raw)
