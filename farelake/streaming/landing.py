@@ -54,31 +54,36 @@ def stream_land_manifest(
     ledger_path: str,
     checkpoint: str,
     base_url: str = DEFAULT_BASE_URL,
-    retry_failed: bool = True,
+    retry_after: int | None = 3600,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Land sources as manifest files are appended; each batch also retries earlier failures.
+    """Land sources as manifest files are appended, and retry earlier failures.
 
-    A batch lands its new URLs plus, with ``retry_failed``, every URL whose
-    attempts so far all failed.  ``land_files`` skips URLs already landed,
-    so a replayed batch lands nothing twice.  Returns the latest state per
-    URL from the ledger.
+    Every start first retries all URLs whose attempts so far failed, whether or
+    not the manifest grew.  While the stream runs, a batch also retries those
+    last tried ``retry_after`` seconds ago or earlier, so a dead URL does not
+    gain a ledger row with every batch.  ``None`` turns retries off.
+    ``land_files`` skips URLs already landed, so a replayed batch lands nothing
+    twice.  Returns the latest state per URL from the ledger.
     """
 
+    def failed_urls(seconds: int) -> DataFrame:
+        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        state = landing_status(read_ledger(spark, ledger_path).select(*LEDGER_SCHEMA.fieldNames()))
+        due = F.col("last_attempted_at") <= now - F.make_dt_interval(secs=F.lit(seconds))
+        return state.where(~F.col("ever_landed") & due).select("url")
+
     def land_batch(entries: DataFrame, batch_id: int) -> None:
         manifest = entries.select("url")
-        if retry_failed:
-            ledger = read_ledger(spark, ledger_path)
-            never_landed = (
-                ledger.groupBy("url")
-                .agg(F.max(F.col("status") == LANDED).alias("ever"))
-                .where(~F.col("ever"))
-                .select("url")
-            )
-            manifest = manifest.unionByName(never_landed)
+        if retry_after is not None:
+            manifest = manifest.unionByName(failed_urls(retry_after))
         land_files(spark, manifest, raw_dir, ledger_path, base_url)
 
+    if retry_after is not None:
+        failed = failed_urls(0)
+        if not failed.isEmpty():
+            land_files(spark, failed, raw_dir, ledger_path, base_url)
     entries = file_stream(spark, manifest_dir, "url string", None, max_files_per_trigger)
     run(start(entries, checkpoint, land_batch, "append", trigger))
     state = landing_status(read_ledger(spark, ledger_path).select(*LEDGER_SCHEMA.fieldNames()))

@@ -104,6 +104,18 @@ def test_landing_status_stream_counts_copies_once(spark, sf001, scratch):
     assert_same_rows(got.select(*batch.columns).collect(), batch.collect())
 
 
+def test_late_source_lands_at_the_next_start_without_new_manifest_rows(spark, sf0001, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    folders = [f"{scratch}/{name}" for name in ("manifest", "raw", "ledger", "ck")]
+    urls = [f"file://{src}/late.parquet", f"file://{src}/dead.parquet"]
+    spark.createDataFrame([(u,) for u in urls], "url string").coalesce(1).write.parquet(folders[0])
+    assert {r.state for r in landing.stream_land_manifest(spark, *folders).collect()} == {"failed"}
+    shutil.copy(f"{sf0001}/taxi_trips.parquet", f"{src}/late.parquet")
+    state = {r.url: (r.state, r.attempts) for r in landing.stream_land_manifest(spark, *folders).collect()}
+    assert state == {urls[0]: ("landed", 2), urls[1]: ("failed", 2)}
+
+
 def test_stream_land_manifest_retries_failures_after_restart(spark, sf0001, scratch):
     from farelake.sources.landing import read_ledger
 
