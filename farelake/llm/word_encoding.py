@@ -152,7 +152,8 @@ def decode_corpus(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        # Spark hands over many documents at a time; texts are several times as large as their ids.
+        for batch in sliced(batches, "ids"):
             texts = []
             for ids in batch.column("ids").to_pylist():
                 found = table[np.minimum(np.frombuffer(ids or b"", dtype="<u4"), len(table) - 1)].tolist()
