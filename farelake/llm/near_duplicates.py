@@ -5,15 +5,19 @@ The join never lists all pairs of a group of copies:
 
 1. Documents with equal sets become one node.
 2. Each node is compared with the two leaders of every min-hash bucket it falls in.
-   Highly similar sets end up in one class at a cost linear in their number.
-3. An index of rare shingles finds all other candidates.  Its lists hold classes
-   with their set sizes and positions, so a list of one class is skipped whole,
-   as are entries whose size or position rules a link out.  What is left are
-   pairs of classes that might still touch.
-4. These are decided by exact intersections of blocks of members.
+   Linked sets end up in one class at a cost linear in their number.  Classes that
+   resemble the same leader, linked with it or not, form a family.
+3. An index of rare shingles finds all candidates between families.  Its lists hold
+   families with their set sizes and positions, so a list of one family is skipped
+   whole, as are entries whose size or position rules a link out.  What is left are
+   pairs of families that might touch.
+4. These pairs, and the classes within each family, are decided by exact
+   intersections of blocks of members.  The counts of a set are derived from those of
+   the set before it, which differs in a few shingles only.
 
 Steps 2 and 4 test whole sets; step 3 alone decides what may be skipped, and only
-skips what cannot reach the threshold.
+skips what cannot reach the threshold.  Many versions of one text that stay just
+under the threshold to each other are one family, so they cost no row for each pair.
 """
 
 from collections.abc import Iterator
@@ -32,7 +36,10 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 
 LEADERS = 12
-TARGET_BLOCK, QUERY_BLOCK = 256, 1024
+# Sets this similar to a leader join its family.  It affects speed only.
+FAMILY_PERCENT = 35
+# Small blocks spread a large family evenly over tasks.
+TARGET_BLOCK, QUERY_BLOCK = 96, 160
 # The order of shingles affects speed only; the most common ones are put last.
 COMMON_SHINGLES = 1 << 18
 COUNTED_AT_ONCE = 1 << 20
@@ -138,19 +145,27 @@ def _common_shingles(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found[order], np.log2(top["count"].to_numpy()[order]).astype(np.uint64) + np.uint64(1)
 
 
-def _required(size: np.ndarray) -> np.ndarray:
-    """Index entries that a set must share with one at least as large, to link with it.
+def _indexed(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its rarest shingles a set lists in the index.
 
-    A twentieth of the set keeps long texts apart that have only a passage in common.
+    A twentieth of the set more than the least keeps long texts apart that have only a passage in common.
     """
-    return size // 20 + 1
+    return size - (percent * size + 99) // 100 + size // 20 + 1
+
+
+def _required(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Index entries that sets of sizes a and b share at least if they link.
+
+    Of the set whose entries end first in the order of all shingles, the other one lists every common entry.
+    """
+    common = -(-percent * (a + b) // (100 + percent))
+    return common + np.minimum(_indexed(a, percent) - a, _indexed(b, percent) - b)
 
 
 def _postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
     """Index entries (shingle, node, size, position) of each set's rarest shingles.
 
-    Two sets at the threshold share k of their first ``size - needed + k``
-    shingles in any fixed order of all shingles; ``_required`` sets k.
+    Two linked sets share ``_required`` of their first ``_indexed`` shingles in any fixed order of all shingles.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -167,7 +182,7 @@ def _postings(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
             sizes = np.diff(cuts)
             # A task lists equal sets once.
             fresh = np.array([n not in seen and not seen.add(n) for n in nodes.tolist()], dtype=bool)
-            kept = np.where(fresh & (sizes > 0), sizes - (percent * sizes + 99) // 100 + _required(sizes), 0)
+            kept = np.where(fresh & (sizes > 0), _indexed(sizes, percent), 0)
             for start, stop, wanted in zip(cuts.tolist(), cuts[1:].tolist(), kept.tolist()):
                 if wanted:
                     ranked[start:stop].sort()
@@ -208,8 +223,8 @@ def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from table.filter(pa.array(keep)).combine_chunks().to_batches()
 
 
-def _class_pairs(percent: int):
-    """A task function that turns sorted index lists into pairs of classes that may link.
+def _family_pairs(percent: int):
+    """A task function that turns sorted index lists into pairs of families that may link.
 
     Each pair comes with the shingles it shares here and the number it must share in all lists.
     """
@@ -220,18 +235,18 @@ def _class_pairs(percent: int):
         return np.minimum(position[i], position[j]) + left >= needed
 
     def pairs_of(table: pa.Table) -> np.ndarray:
-        keys, classes, size, position = (table[c].to_numpy().astype(np.int64) for c in ("shingle", "class", "size", "position"))
+        keys, families, size, position = (table[c].to_numpy().astype(np.int64) for c in ("shingle", "family", "size", "position"))
         heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         lengths = np.diff(np.append(heads, len(keys)))
         hits = []
 
         def report(i: np.ndarray, j: np.ndarray) -> None:
-            a, b = classes[i], classes[j]
-            hits.append(np.stack([keys[j], np.minimum(a, b), np.maximum(a, b), _required(np.minimum(size[i], size[j]))]))
+            a, b = families[i], families[j]
+            hits.append(np.stack([keys[j], np.minimum(a, b), np.maximum(a, b), _required(size[i], size[j], percent)]))
 
-        # Long lists: the largest class is compared with the others only, never with itself.
+        # Long lists: the largest family is compared with the others only, never with itself.
         for head, length in zip(heads[lengths > 64].tolist(), lengths[lengths > 64].tolist()):
-            own = classes[head : head + length]
+            own = families[head : head + length]
             names, counts = np.unique(own, return_counts=True)
             if len(names) < 2:
                 continue
@@ -242,7 +257,7 @@ def _class_pairs(percent: int):
                 low = np.searchsorted(size[head : head + length], -(-percent * size[i] // 100))
                 high = np.searchsorted(size[head : head + length], 100 * size[i] // percent, side="right")
                 j = entries[low:high]
-                j = j[(classes[j] != classes[i]) & may_link(size, position, i, j)]
+                j = j[(families[j] != families[i]) & may_link(size, position, i, j)]
                 report(np.full(len(j), i), j)
         open_, apart = np.flatnonzero(np.repeat(lengths <= 64, lengths)), 0
         while len(open_):
@@ -252,12 +267,12 @@ def _class_pairs(percent: int):
             # Sizes grow along a list: once too large for an entry, all later ones are too.
             near = (keys[open_] == keys[other]) & (percent * size[other] <= 100 * size[open_])
             open_, other = open_[near], other[near]
-            hit = (classes[open_] != classes[other]) & may_link(size, position, open_, other)
+            hit = (families[open_] != families[other]) & may_link(size, position, open_, other)
             report(open_[hit], other[hit])
         if not hits:
             return np.zeros((4, 0), dtype=np.int64)
         key, a, b, required = np.concatenate(hits, axis=1)
-        # Each shingle counts once for a pair of classes.
+        # Each shingle counts once for a pair of families.
         order = np.lexsort((key, b, a))
         key, a, b, required = key[order], a[order], b[order], required[order]
         fresh = np.ones(len(a), dtype=np.int64)
@@ -293,21 +308,22 @@ def _class_pairs(percent: int):
 
 
 def _requests(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Which sets meet in which block, to decide pairs (query, target) of classes.
+    """Which sets meet in which block, to decide pairs (query, target) of families.
 
-    ``members`` has (class, node, members): the nodes of each class and their number.  A block holds
-    about TARGET_BLOCK sets of one target and QUERY_BLOCK sets of its queries.
+    ``members`` has (family, class, node, members, main): the nodes of each family, their number and the
+    family's largest class.  A family paired with itself asks for all but that class, whose sets are linked
+    already.  A block holds about TARGET_BLOCK sets of one target and QUERY_BLOCK sets of its queries.
     """
-    queries = pairs.join(members.select(F.col("class").alias("query"), "node"), "query")
+    queries = pairs.join(members.withColumnRenamed("family", "query"), "query").where("query <> target or class <> main")
     shape = queries.groupBy("target").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("query_blocks"))
-    sizes = members.select(F.col("class").alias("target"), F.ceil(F.col("members") / TARGET_BLOCK).cast("int").alias("target_blocks")).distinct()
+    sizes = members.select(F.col("family").alias("target"), F.ceil(F.col("members") / TARGET_BLOCK).cast("int").alias("target_blocks")).distinct()
     shape = materialize(shape.join(sizes, "target"))
     part = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    asked = queries.join(shape, "target").select("node", "target", "query", part("query_blocks").alias("q"), every("target_blocks").alias("t"))
-    known = members.select(F.col("class").alias("target"), "node").join(shape, "target")
-    known = known.select("node", "target", F.lit(None).cast("bigint").alias("query"), every("query_blocks").alias("q"), part("target_blocks").alias("t"))
-    return asked.union(known).withColumn("block", F.xxhash64("target", "q", "t")).drop("q", "t")
+    asked = queries.join(shape, "target").select("node", "class", "target", F.lit(True).alias("asks"), part("query_blocks").alias("q"), every("target_blocks").alias("t"))
+    known = members.withColumnRenamed("family", "target").join(shape, "target")
+    known = known.select("node", "class", "target", F.lit(False).alias("asks"), every("query_blocks").alias("q"), part("target_blocks").alias("t"))
+    return asked.union(known).select("node", "class", "asks", F.xxhash64("target", "q", "t").alias("block"))
 
 
 def _needed_sets(docs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -339,33 +355,58 @@ def _needed_sets(docs: DataFrame, requests: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(gather, "node bigint, shingles binary")
 
 
-def _decide(percent: int):
-    """A task function that intersects the sets of each block and reports links (a, b) of classes."""
+def _decide(percent: int, family_percent: int | None):
+    """A task function that intersects the sets of each block and reports links (a, b) of classes.
+
+    With ``family_percent``, a set without links is reported with the first class that it resembles that much.
+    """
 
-    def links_of(table: pa.Table) -> Iterator[tuple[int, int]]:
-        query = table["query"].to_pylist()
+    def links_of(table: pa.Table) -> Iterator[tuple[int, int, bool]]:
+        asks, classes = table["asks"].to_numpy(), table["class"].to_numpy()
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
-        known = [i for i, q in enumerate(query) if q is None]
-        if not known or len(known) == len(query):
+        known = np.flatnonzero(~asks)
+        if not len(known) or len(known) == len(sets):
             return
-        target = table["target"][0].as_py()
-        sizes = np.array([len(sets[i]) for i in known])
+        sizes, names = np.array([len(sets[i]) for i in known]), classes[known]
         pool = np.concatenate([sets[i] for i in known])
-        owner = np.repeat(np.arange(len(known)), sizes)
-        if len(known) > 1:
-            order = np.argsort(pool, kind="stable")
-            pool, owner = pool[order], owner[order]
-        done = set()
-        for q, own in zip(query, sets):
-            if q is None or q in done:
-                continue
-            low, high = np.searchsorted(pool, own), np.searchsorted(pool, own, side="right")
+        order = np.argsort(pool, kind="stable")
+        pool, owner = pool[order], np.repeat(np.arange(len(known)), sizes)[order]
+
+        def held(hashes: np.ndarray) -> np.ndarray:
+            """How many of the hashes each known set has."""
+            low, high = np.searchsorted(pool, hashes), np.searchsorted(pool, hashes, side="right")
             runs = high - low
-            at = np.repeat(high - np.cumsum(runs), runs) + np.arange(runs.sum())
-            common = np.bincount(owner[at], minlength=len(known))
-            if (100 * common >= percent * (sizes + len(own) - common)).any():
-                done.add(q)
-                yield q, target
+            return np.bincount(owner[np.repeat(high - np.cumsum(runs), runs) + np.arange(runs.sum())], minlength=len(known))
+
+        joined: dict[int, int] = {}
+
+        def root(name: int) -> int:
+            while name in joined:
+                name = joined[name]
+            return name
+
+        last, common = np.zeros(0, dtype=np.uint64), np.zeros(len(known), dtype=np.int64)
+        for i in np.flatnonzero(asks).tolist():
+            own, name = sets[i], int(classes[i])
+            at = np.searchsorted(last, own)
+            stays = np.append(last, np.uint64(0))[at] == own
+            stays &= at < len(last)
+            gone = np.ones(len(last), dtype=bool)
+            gone[at[stays]] = False
+            fresh, gone = own[~stays], last[gone]
+            common = common + held(fresh) - held(gone) if len(fresh) + len(gone) < len(own) else held(own)
+            last, union = own, sizes + len(own) - common
+            linked = set(names[100 * common >= percent * union].tolist()) - {name}
+            for other in linked:
+                # Links that follow from earlier ones of the block are left out.
+                a, b = root(name), root(other)
+                if a != b:
+                    joined[a] = b
+                    yield name, other, True
+            if family_percent and not linked:
+                alike = names[(100 * common >= family_percent * union) & (names != name)]
+                if len(alike):
+                    yield name, int(alike.min()), False
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_run(batches, "block"):
@@ -374,17 +415,34 @@ def _decide(percent: int):
             heads = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1]])).tolist()
             for start, stop in zip(heads, [*heads[1:], len(blocks)]):
                 found += links_of(table.slice(start, stop - start))
-            a, b = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            a, b, linked = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
     return decide
 
 
-def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (query, target) of classes of which two members link, as (a, b)."""
+def _links(docs: DataFrame, pairs: DataFrame, members: DataFrame, percent: int, family_percent: int | None = None) -> DataFrame:
+    """Classes (a, b) of the paired families (query, target) that link, or else resemble each other."""
     requests = materialize(_requests(pairs, members))
-    met = _needed_sets(docs, requests).join(requests, "node").select("block", "target", "query", "shingles")
-    return met.repartition("block").sortWithinPartitions("block").mapInArrow(_decide(percent), "a bigint, b bigint")
+    met = _needed_sets(docs, requests).join(requests, "node").select("block", "class", "asks", "shingles")
+    met = met.repartition("block").sortWithinPartitions("block", "class")
+    return met.mapInArrow(_decide(percent, family_percent), "a bigint, b bigint, linked boolean")
+
+
+def _families(tested: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, class, family) of ``nodes``: each class joins the smallest class it was found to resemble.
+
+    Families only decide which sets are compared together.  Two steps towards smaller
+    classes gather the versions of a text; going on would chain unlike texts together.
+    """
+    named = lambda end: classes.select(F.col("node").alias(end), F.col("root").alias(f"{end}_class"))
+    ends = tested.where("not linked").join(named("a"), "a", "left").join(named("b"), "b", "left")
+    ends = ends.select(F.coalesce("a_class", "a").alias("class"), F.coalesce("b_class", "b").alias("other"))
+    step = materialize(ends.groupBy("class").agg(F.least("class", F.min("other")).alias("family")))
+    further = step.select(F.col("class").alias("family"), F.col("family").alias("further"))
+    step = step.join(further, "family", "left").select("class", F.coalesce("further", "family").alias("family"))
+    known = nodes.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("class"))
+    return known.join(step, "class", "left").select("node", "class", F.coalesce("family", "class").alias("family"))
 
 
 def duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -407,34 +465,42 @@ def duplicate_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataF
     leaders = materialize(leaders.select("bucket", F.explode(F.array("low", "high")).alias("target")))
     near = buckets.join(leaders, "bucket").where("node <> target").select(F.col("node").alias("query"), "target").distinct()
     near = materialize(near)
-    alone = near.select("query").union(near.select("target")).distinct().select(F.col("query").alias("class"), F.col("query").alias("node"), F.lit(1).alias("members"))
-    classes = materialize(connected_components(_links(docs, near, alone, percent)))
+    tried = near.select("query").union(near.select("target")).distinct().withColumnRenamed("query", "node")
+    alone = tried.select(F.col("node").alias("family"), F.col("node").alias("class"), "node", F.lit(1).alias("members"), F.col("node").alias("main"))
+    tested = materialize(_links(docs, near, alone, percent, FAMILY_PERCENT))
+    classes = materialize(connected_components(tested.where("linked")))
+    families = materialize(_families(tested, tried, classes))
 
     entries = _postings(docs, _common_shingles(described), percent).repartition("shingle").sortWithinPartitions("shingle", "node")
     entries = entries.mapInArrow(_shared_entries, "shingle bigint, node bigint, size int, position int")
     lists = (
-        entries.join(classes, "node", "left")
-        .select("shingle", F.coalesce("root", "node").alias("class"), "size", "position")
+        entries.join(families, "node", "left")
+        .select("shingle", F.coalesce("family", "node").alias("family"), "size", "position")
         .distinct()
         .repartition("shingle")
         .sortWithinPartitions("shingle", "size")
     )
-    pairs = lists.mapInArrow(_class_pairs(percent), "query bigint, target bigint, shared bigint, required bigint")
+    pairs = lists.mapInArrow(_family_pairs(percent), "query bigint, target bigint, shared bigint, required bigint")
     pairs = pairs.groupBy("query", "target").agg(F.sum("shared").alias("shared"), F.min("required").alias("required"))
     pairs = materialize(pairs.where("shared >= required").select("query", "target"))
-    counts = classes.groupBy("root").agg(F.count("*").alias("members"))
-    touched = pairs.select("query").union(pairs.select("target")).distinct().withColumnRenamed("query", "class")
-    members = (
-        touched.join(classes.join(counts, "root").withColumnRenamed("root", "class"), "class", "left")
-        .select("class", F.coalesce("node", "class").alias("node"), F.coalesce("members", F.lit(1)).alias("members"))
+    counts = families.groupBy("family", "class").agg(F.count("*").alias("size")).groupBy("family")
+    counts = materialize(counts.agg(F.sum("size").alias("members"), F.max_by("class", F.struct("size", "class")).alias("main"), F.count("*").alias("classes")))
+    within = counts.where("classes > 1").select(F.col("family").alias("query"), F.col("family").alias("target"))
+    touched = pairs.select("query").union(pairs.select("target")).union(within.select("query")).distinct().withColumnRenamed("query", "family")
+    members = touched.join(families.join(counts, "family"), "family", "left").select(
+        "family",
+        F.coalesce("class", "family").alias("class"),
+        F.coalesce("node", "family").alias("node"),
+        F.coalesce("members", F.lit(1)).alias("members"),
+        F.coalesce("main", "family").alias("main"),
     )
     members = materialize(members)
-    # The class with more members is the target, so its sets are indexed once for all queries.
-    sizes = members.select("class", "members").distinct()
+    # The family with more members is the target, so its sets are indexed once for all queries.
+    sizes = members.select("family", "members").distinct()
     pairs = pairs.join(sizes.toDF("query", "own"), "query").join(sizes.toDF("target", "other"), "target")
     swap = F.col("own") > F.col("other")
     pairs = pairs.select(F.when(swap, F.col("target")).otherwise(F.col("query")).alias("query"), F.when(swap, F.col("query")).otherwise(F.col("target")).alias("target"))
-    merged = connected_components(_links(docs, materialize(pairs), members, percent)).toDF("class", "top")
+    merged = connected_components(_links(docs, materialize(pairs.union(within)), members, percent)).toDF("class", "top")
 
     roots = (
         nodes.select("node", "doc_id")
