@@ -38,8 +38,8 @@ THRESHOLD_PERCENT = 75
 LEADERS = 12
 # Sets this similar to a leader join its family.  It affects speed only.
 FAMILY_PERCENT = 35
-# Small blocks spread a large family evenly over tasks.
-TARGET_BLOCK, QUERY_BLOCK = 96, 160
+# Larger blocks repeat the sets of a large family less often; a task holds one block at a time.
+TARGET_BLOCK, QUERY_BLOCK = 512, 512
 # The order of shingles affects speed only; the most common ones are put last.
 COMMON_SHINGLES = 1 << 18
 COUNTED_AT_ONCE = 1 << 20
