@@ -4,7 +4,7 @@ Vectors are lengthened to a common norm, which turns the largest inner product
 into the smallest distance.  A table hashes each vector by a few random Gaussian
 projections cut into cells.  A query visits the buckets of a table from the
 likeliest to hold its neighbours downwards, until their estimated chances add up
-to the target.  Candidates of all tables are ranked by their exact inner product.
+to the target and they hold enough vectors.  Candidates of all tables are ranked by their exact inner product.
 """
 
 from collections.abc import Iterator
@@ -64,12 +64,17 @@ class ProbeHasher:
             out = (out[..., None] * cells[:, :, place, None, :]).reshape(*out.shape[:-1], -1)
         return out
 
-    def visits(self, queries: np.ndarray, target: float) -> np.ndarray:
-        """(tables, queries, buckets) whether to visit: the likeliest buckets whose chances reach ``target``."""
+    def visits(self, queries: np.ndarray, target: float, held: np.ndarray, enough: int) -> np.ndarray:
+        """(tables, queries, buckets) whether to visit: the likeliest buckets whose chances reach ``target``.
+
+        ``held`` has the vectors in each table's buckets.  A query goes on until it has met ``enough`` of them in
+        every table, or all there are.
+        """
         chances = self.chances(queries)
         order = np.argsort(-chances, axis=-1)
         ranked = np.take_along_axis(chances, order, axis=-1)
-        wanted = np.cumsum(ranked, axis=-1) - ranked < target
+        rows = np.take_along_axis(np.broadcast_to(held[:, None], chances.shape), order, axis=-1)
+        wanted = (np.cumsum(ranked, axis=-1) - ranked < target) | (np.cumsum(rows, axis=-1) - rows < enough)
         visits = np.zeros(chances.shape, dtype=bool)
         np.put_along_axis(visits, order, wanted, axis=-1)
         return visits
@@ -118,9 +123,10 @@ def nearest_neighbours(
     """(query_id, rank, vec_id, score) of each query's largest inner products among ``vectors``.
 
     Both inputs have vec_id and embedding.  A query is never its own
-    neighbour; ties go to the smaller vec_id.  Vectors that are null, zero or
+    neighbour; ties go to the smaller vec_id, which is unique.  Vectors that are null, zero or
     hold null or non-finite components take no part, nor do those of another
-    length than most.  Fewer candidates than ``neighbours`` give fewer rows.
+    length than most.  A query has fewer than ``neighbours`` rows only if there are
+    fewer other vectors.
     """
     usable = lambda df: (
         df.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -148,7 +154,7 @@ def nearest_neighbours(
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                visits = shared.value.visits(_matrix(part.column("vector")), target)
+                visits = shared.value.visits(_matrix(part.column("vector")), target, held, neighbours + 1)
                 for table, region in product(range(TABLES), range(_REGIONS)):
                     inside = visits[table, :, region * per_region : (region + 1) * per_region]
                     rows = np.flatnonzero(inside.any(axis=1))
@@ -179,6 +185,11 @@ def nearest_neighbours(
 
     schema = "vec_id bigint, vector array<double>, region int, bucket int"
     placed = materialize(vectors.mapInArrow(place, schema))
+    # One more than ``neighbours`` is asked for, as a query can meet itself.  There is one count per bucket.
+    counts = placed.groupBy("region", "bucket").count().toArrow()
+    held = np.zeros(TABLES * CELLS**PROJECTIONS, dtype=np.int64)
+    held[counts["region"].to_numpy() * per_region + counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+    held = held.reshape(TABLES, -1)
     # Regions with many rows are cut into blocks, and their queries go to every block.
     blocks = materialize(placed.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     rows = placed.join(F.broadcast(blocks), "region").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))

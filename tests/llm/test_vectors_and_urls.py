@@ -29,6 +29,16 @@ def test_odd_vectors_and_ties(spark):
     assert nearest_neighbours(table.where("false"), table).count() == 0
 
 
+def test_every_query_gets_its_full_number_of_neighbours(spark):
+    random = np.random.default_rng(5)
+    few, many = random.standard_normal((10, 16)), random.standard_normal((300, 16))
+    many[7] *= 1000
+    for vectors, count in ((few, 9), (many, 20)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+        found = nearest_neighbours(table, table).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [count] * len(vectors)
+
+
 def test_rules_and_spread_of_distrust(spark):
     # Pages made up for the test: good links to fine, shady links to bad.
     link = lambda host: f'<a href="https://{host}/x">y</a>'
