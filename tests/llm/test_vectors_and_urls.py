@@ -31,7 +31,7 @@ def test_odd_vectors_and_ties(spark):
 
 def test_every_query_gets_its_full_number_of_neighbours(spark):
     random = np.random.default_rng(5)
-    few, many = random.standard_normal((10, 16)), random.standard_normal((300, 16))
+    few, many = random.standard_normal((10, 22)), random.standard_normal((300, 22))
     many[7] *= 1000
     for vectors, count in ((few, 9), (many, 20)):
         table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
