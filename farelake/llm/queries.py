@@ -12,6 +12,7 @@ from farelake.llm.quality import fit_quality, is_held_out, score_quality
 from farelake.llm.repetition import judge_repetition
 from farelake.llm.sharding import assign_shards
 from farelake.llm.vector_search import nearest_neighbours
+from farelake.llm.whitening import fit_whitening, whiten
 from farelake.llm.word_encoding import decode_corpus, encode_corpus, token_count
 from farelake.plans.tables import read_table
 
@@ -81,3 +82,22 @@ def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every document's tokens into training sequences; one row per piece."""
     return pack_documents(read_table(spark, tables_dir, "documents")).drop("ids")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's whitened value on each principal component, one row per value."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    model = fit_whitening(vectors)
+    if model is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    values = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.array(*map(F.lit, model.explained))[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
