@@ -26,6 +26,8 @@ GRID_SCALE, GRID_SHIFT = 64, 1_000_000
 # Doubles hold whole numbers up to here exactly; larger grid values have no exact cell.
 _EXACT = 1 << 52
 _ROWS_TOGETHER = 1 << 12
+# A task sends one row per pair of dimensions, so it should have many more vectors than that to add up.
+TASK_BYTES = 1 << 24
 # A dimension that others determine up to this share of its variance adds no component of its own.
 SMALLEST_SHARE = 1e-12
 
@@ -203,6 +205,7 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS, scale: int =
     if not rows:
         return None
     size = grid.dimensions
+    fit = fit.coalesce(1 + rows * size * 8 // TASK_BYTES)
     sums = _total(fit, size, _column_sums, "decimal(38,0)")
     centre = np.array([total // rows for total in sums], dtype=np.int64)
     products = np.array(_total(fit, size, partial(_scatter, centre=centre), "decimal(38,0)"), dtype=object).reshape(size, size)
