@@ -8,6 +8,7 @@ from farelake.llm.host_trust import UrlRule, judge_urls
 from farelake.llm.licences import find_licences, known_licences
 from farelake.llm.near_duplicates import duplicate_groups
 from farelake.llm.packing import pack_documents
+from farelake.llm.passages import remove_repeated_passages
 from farelake.llm.quality import fit_quality, is_held_out, score_quality
 from farelake.llm.repetition import judge_repetition
 from farelake.llm.sharding import assign_shards
@@ -101,3 +102,9 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array(*map(F.lit, model.explained))[F.col("place")].alias("explained"),
         F.lit(model.identity_error).cast("double").alias("identity_error"),
     )
+
+
+def first_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has; a checksum stands for what is left."""
+    stripped = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
