@@ -9,6 +9,7 @@ automata, and the stretches of all documents stream through the automaton of the
 shard, which locates every occurrence.
 """
 
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -24,9 +25,11 @@ from farelake.sources.checkpoints import materialize
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 
-PHRASES_TOGETHER = 20_000
-# Anchors with more than this share of all stretches are spread over several shards; there are at most as many.
-HOT_SHARE = 4096
+PHRASES_TOGETHER = 5_000
+HELD_STRETCHES = 100_000
+# Anchors with more than HOT_ROWS stretches and one in HOT_SHARE of all are spread over several shards; there are
+# fewer than HOT_SHARE of them.
+HOT_ROWS, HOT_SHARE = 10_000, 4096
 FILTER_BITS = 26
 
 _PLACES = np.random.default_rng(17).integers(1, 2**63, ANCHOR_WORDS, dtype=np.uint64) * 2 + 1
@@ -86,76 +89,148 @@ def _anchors(docs: DataFrame, firsts: np.ndarray, window: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(find, "anchor bigint")
 
 
-def _candidates(docs: DataFrame, firsts: np.ndarray, anchors: np.ndarray, window: int) -> DataFrame:
+def _candidates(texts: pa.RecordBatch, firsts: np.ndarray, known: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """(anchor, id, key, start, phrase) of the stretches whose anchors may recur; words are joined by single blanks."""
-    shared = docs.sparkSession.sparkContext.broadcast((firsts, anchors))
+    texts = texts.filter(pa.array(may_hold(firsts, texts.column("key").to_numpy())))
+    split = split_texts(texts.column("text"))
+    anchors, start, end = _stretches(split, window)
+    hit = may_hold(known, anchors)
+    anchors, start, end = anchors[hit], start[hit], end[hit]
+    data = split.data.tobytes()
+    phrases = [b" ".join(data[a:b].split()) for a, b in zip(split.starts[start].tolist(), split.ends[end - 1].tolist())]
+    owner = np.searchsorted(split.bounds, start, side="right") - 1
+    ids, keys = (texts.column(name).to_numpy()[owner] for name in ("id", "key"))
+    return anchors, ids, keys, start - split.bounds[owner], phrases
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts, known = shared.value
+
+def _windows(phrase: bytes, window: int) -> list[bytes]:
+    words = phrase.split(b" ")
+    return [b" ".join(words[start : start + window]) for start in range(len(words) - window + 1)]
+
+
+def _contexts(docs: DataFrame, firsts: np.ndarray, anchors: np.ndarray, hot: dict[int, int], window: int) -> DataFrame:
+    """(anchor, part, phrase, low, high): each stretch once per task, with the first and last document seen with it.
+
+    Stretches of ``hot`` anchors are cut into windows, which are dealt to the anchor's parts by what they say.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((firsts, anchors, hot))
+
+    def rows(held: dict) -> pa.RecordBatch:
+        anchor, part, phrase = zip(*held) if held else ((), (), ())
+        low, high = zip(*held.values()) if held else ((), ())
+        columns = [pa.array(anchor, pa.int64()), pa.array(part, pa.int32()), pa.array(phrase, pa.binary()), pa.array(low, pa.int64()), pa.array(high, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["anchor", "part", "phrase", "low", "high"])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts, known, hot = shared.value
+        held: dict[tuple, tuple[int, int]] = {}
         for batch in sliced(batches):
-            batch = batch.filter(pa.array(may_hold(firsts, batch.column("key").to_numpy())))
-            texts = split_texts(batch.column("text"))
-            anchors, start, end = _stretches(texts, window)
-            hit = may_hold(known, anchors)
-            anchors, start, end = anchors[hit], start[hit], end[hit]
-            data, heads, tails = texts.data.tobytes(), texts.starts, texts.ends
-            # Where words are parted by one byte each, the text itself serves after white space became blanks.
-            phrases = [data[heads[a] : tails[b - 1]] for a, b in zip(start.tolist(), end.tolist())]
-            phrases = [b" ".join(phrase.split()) for phrase in phrases]
-            owner = np.searchsorted(texts.bounds, start, side="right") - 1
-            columns = [
-                pa.array(anchors),
-                batch.column("id").take(pa.array(owner)),
-                batch.column("key").take(pa.array(owner)),
-                pa.array((start - texts.bounds[owner]).astype(np.int32)),
-                pa.array(phrases, pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "key", "start", "phrase"])
+            anchors, ids, _, _, phrases = _candidates(batch, firsts, known, window)
+            for anchor, doc_id, phrase in zip(anchors.tolist(), ids.tolist(), phrases):
+                parts = hot.get(anchor)
+                for key in [(anchor, zlib.crc32(w) % parts, w) for w in _windows(phrase, window)] if parts else [(anchor, 0, phrase)]:
+                    low, high = held.get(key, (doc_id, doc_id))
+                    held[key] = min(low, doc_id), max(high, doc_id)
+            if len(held) >= HELD_STRETCHES:
+                yield rows(held)
+                held = {}
+        yield rows(held)
 
-    return docs.mapInArrow(find, "anchor bigint, id bigint, key bigint, start int, phrase binary")
+    return docs.mapInArrow(fold, "anchor bigint, part int, phrase binary, low bigint, high bigint")
 
 
-def _recurring(candidates: DataFrame, window: int) -> DataFrame:
-    """(anchor, phrase, owner) of each window that two or more documents hold; ``owner`` is the first of them."""
+def _recurring(contexts: DataFrame, window: int) -> DataFrame:
+    """(anchor, phrase, owner): runs of windows that two or more documents hold, from ``owner``, the first of them.
+
+    All windows of an anchor's part meet in one task, which holds one such group at a time.
+    """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirmed(group: list[tuple[bytes, int, int]]) -> Iterator[tuple[bytes, int]]:
+        seen: dict[bytes, tuple[int, int]] = {}
+        for phrase, low, high in group:
+            for w in _windows(phrase, window):
+                first, last = seen.get(w, (low, high))
+                seen[w] = min(first, low), max(last, high)
+        for phrase, low, _ in group:
+            words, begin = phrase.split(b" "), None
+            for start, w in enumerate([*_windows(phrase, window), b""]):
+                first, last = seen.get(w, (low, low))
+                if first == low and last > low:
+                    # A window is listed once, with the first stretch of its owner.
+                    seen[w] = low, low
+                    begin = start if begin is None else begin
+                elif begin is not None:
+                    yield b" ".join(words[begin : start + window - 1]), low
+                    begin = None
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            rows, phrases = [], []
-            for row, phrase in enumerate(batch.column("phrase").to_pylist()):
-                words = phrase.split(b" ")
-                for start in range(len(words) - window + 1):
-                    rows.append(row)
-                    phrases.append(b" ".join(words[start : start + window]))
-            held = batch.select(["anchor", "low", "high"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*held.columns, pa.array(phrases, pa.binary())], ["anchor", "low", "high", "phrase"])
-
-    # Equal stretches are folded first, so a passage that very many documents share is cut up once per task.
-    held = candidates.groupBy("anchor", "phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    windows = held.mapInArrow(cut, "anchor bigint, low bigint, high bigint, phrase binary")
-    windows = windows.groupBy("anchor", "phrase").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return windows.where("low < high").select("anchor", "phrase", F.col("low").alias("owner"))
+            yield from zip(*(batch.column(name).to_pylist() for name in ("anchor", "part", "phrase", "low", "high")))
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[int, bytes, int]] = []
+
+        def report() -> pa.RecordBatch:
+            columns = list(zip(*found)) or [(), (), ()]
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.int64()))], ["anchor", "phrase", "owner"])
+
+        for (anchor, _), rows in groupby(rows_of(batches), key=lambda row: row[:2]):
+            group = [row[2:] for row in rows]
+            if len(group) > 1 or group[0][1] < group[0][2]:
+                found.extend((anchor, phrase, owner) for phrase, owner in confirmed(group))
+            if len(found) >= 50_000:
+                yield report()
+        yield report()
+
+    met = contexts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    return met.mapInArrow(confirm, "anchor bigint, phrase binary, owner bigint")
+
+
+def _streamed(docs: DataFrame, firsts: np.ndarray, anchors: np.ndarray, window: int) -> DataFrame:
+    """(anchor, id, key, start, phrase) of every stretch that may hold a recurring phrase."""
+    shared = docs.sparkSession.sparkContext.broadcast((firsts, anchors))
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            columns = _candidates(batch, *shared.value, window)
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], ["anchor", "id", "key", "start", "phrase"])
+
+    return docs.mapInArrow(find, "anchor bigint, id bigint, key bigint, start int, phrase binary")
 
 
 class PhraseFinder:
-    """An automaton over phrases of a fixed number of words, each distinct word being one of its letters."""
+    """An automaton that finds all windows of some phrases; each distinct word is spelt with two letters of its own."""
+
+    # First letters are never second ones, so phrases match at whole words only.
+    _FIRSTS = 256
 
     def __init__(self, window: int):
         self._window, self._letters, self._automaton = window, {}, ahocorasick.Automaton()
 
+    def _spell(self, word: bytes) -> str:
+        known = self._letters.get(word)
+        if known is None:
+            high, low = divmod(len(self._letters), self._FIRSTS)
+            known = self._letters[word] = chr(1 + low) + chr(1 + self._FIRSTS + high)
+        return known
+
     def add(self, phrase: bytes, owner: int) -> None:
-        letters = self._letters
-        self._automaton.add_word("".join([letters.setdefault(word, chr(len(letters) + 1)) for word in phrase.split(b" ")]), owner)
+        text = "".join(map(self._spell, phrase.split(b" ")))
+        for start in range(0, len(text) - 2 * self._window + 1, 2):
+            self._automaton.add_word(text[start : start + 2 * self._window], owner)
 
     def finish(self) -> None:
         self._automaton.make_automaton()
 
     def find(self, stretch: bytes) -> list[tuple[int, int]]:
-        """(first word, owner) of every known phrase in ``stretch``."""
+        """(first word, owner) of every known window in ``stretch``."""
         if not self._letters:
             return []
         letters = self._letters.get
-        text = "".join([letters(word, "\0") for word in stretch.split(b" ")])
-        return [(end - self._window + 1, owner) for end, owner in self._automaton.iter(text)]
+        text = "".join([letters(word, "\0\0") for word in stretch.split(b" ")])
+        return [((end + 1) // 2 - self._window, owner) for end, owner in self._automaton.iter(text)]
 
 
 def _locate(window: int):
@@ -241,19 +316,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     anchors = materialize(_anchors(rows, firsts, window).groupBy("anchor").count().where("count > 1"))
     total = anchors.agg(F.sum("count")).first()[0] or 0
-    most = max(PHRASES_TOGETHER, total // HOT_SHARE)
-    hot = [(r.anchor, -(-r["count"] // most)) for r in anchors.where(F.col("count") > most).collect()]
-    hot = F.broadcast(docs.sparkSession.createDataFrame(hot, "anchor bigint, parts int"))
-    candidates = _candidates(rows, firsts, key_filter(anchors, "anchor"), window)
+    most = max(HOT_ROWS, total // HOT_SHARE)
+    hot = {r.anchor: -(-r["count"] // most) for r in anchors.where(F.col("count") > most).collect()}
+    known = key_filter(anchors, "anchor")
 
-    phrases = materialize(_recurring(candidates, window))
+    phrases = materialize(_recurring(_contexts(rows, firsts, known, hot, window), window))
     shards = 1 + phrases.count() // PHRASES_TOGETHER
     shard = lambda part: F.pmod(F.xxhash64("anchor", part.cast("int")), F.lit(shards)).cast("int").alias("shard")
+    spread_out = F.broadcast(docs.sparkSession.createDataFrame(list(hot.items()), "anchor bigint, parts int"))
     parts = F.coalesce("parts", F.lit(1))
-    spread = phrases.join(hot, "anchor", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    known = spread.select(shard(F.col("part")), F.col("owner").alias("id"), F.lit(None).cast("bigint").alias("key"), F.lit(None).cast("int").alias("start"), "phrase")
-    streamed = candidates.join(hot, "anchor", "left").select(shard(F.pmod("key", parts)), "id", "key", "start", "phrase")
-    met = known.union(streamed).repartition("shard").sortWithinPartitions("shard", F.col("key").isNotNull(), "phrase")
+    spread = phrases.join(spread_out, "anchor", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    listed = spread.select(shard(F.col("part")), F.col("owner").alias("id"), F.lit(None).cast("bigint").alias("key"), F.lit(None).cast("int").alias("start"), "phrase")
+    streamed = _streamed(rows, firsts, known, window).join(spread_out, "anchor", "left")
+    streamed = streamed.select(shard(F.pmod("key", parts)), "id", "key", "start", "phrase")
+    met = listed.union(streamed).repartition("shard").sortWithinPartitions("shard", F.col("key").isNotNull(), "phrase")
     spans = met.mapInArrow(_locate(window), "key bigint, start int, stop int").union(copies)
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = docs.withColumn("key", _row_key()).join(spans, "key", "left").select("doc_id", "text", "spans")
