@@ -25,12 +25,12 @@ from farelake.sources.checkpoints import materialize
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 
-PHRASES_TOGETHER = 5_000
+SHARD_ROWS = 5_000
 HELD_STRETCHES = 100_000
 # Anchors with more than HOT_ROWS stretches and one in HOT_SHARE of all are spread over several shards; there are
 # fewer than HOT_SHARE of them.
-HOT_ROWS, HOT_SHARE = 10_000, 4096
-FILTER_BITS = 26
+HOT_ROWS, HOT_SHARE = 5_000, 4096
+FILTER_BITS = 27
 
 _PLACES = np.random.default_rng(17).integers(1, 2**63, ANCHOR_WORDS, dtype=np.uint64) * 2 + 1
 # Rows without an id come after all others.
@@ -273,6 +273,17 @@ def _locate(window: int):
     return locate
 
 
+def _chosen(docs: DataFrame, keys: np.ndarray, held: bool) -> DataFrame:
+    """The rows of ``docs`` whose key ``keys`` may hold, or all others."""
+    shared = docs.sparkSession.sparkContext.broadcast(keys)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column("key").to_numpy()) == held))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def _strip(window: int):
     """A task function for the words, the removed words and what is left of each text, given its spans."""
 
@@ -321,7 +332,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     known = key_filter(anchors, "anchor")
 
     phrases = materialize(_recurring(_contexts(rows, firsts, known, hot, window), window))
-    shards = 1 + phrases.count() // PHRASES_TOGETHER
+    shards = 1 + (phrases.count() + total) // SHARD_ROWS
     shard = lambda part: F.pmod(F.xxhash64("anchor", part.cast("int")), F.lit(shards)).cast("int").alias("shard")
     spread_out = F.broadcast(docs.sparkSession.createDataFrame(list(hot.items()), "anchor bigint, parts int"))
     parts = F.coalesce("parts", F.lit(1))
@@ -331,6 +342,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     streamed = streamed.select(shard(F.pmod("key", parts)), "id", "key", "start", "phrase")
     met = listed.union(streamed).repartition("shard").sortWithinPartitions("shard", F.col("key").isNotNull(), "phrase")
     spans = met.mapInArrow(_locate(window), "key bigint, start int, stop int").union(copies)
-    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    joined = docs.withColumn("key", _row_key()).join(spans, "key", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_strip(window), "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
+    spans = materialize(spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    # Only texts that lose words move to their spans.
+    texts, changed = docs.withColumn("key", _row_key()), key_filter(spans, "key")
+    joined = _chosen(texts, changed, True).join(spans, "key", "left").select("doc_id", "text", "spans")
+    whole = _chosen(texts, changed, False).select("doc_id", "text", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"))
+    return joined.union(whole).mapInArrow(_strip(window), "doc_id bigint, n_words bigint, n_removed bigint, kept binary")

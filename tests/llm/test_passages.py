@@ -44,7 +44,7 @@ def test_removed_words_match_a_plain_search(spark, monkeypatch):
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_removed, bytes(r.kept)) for r in got), key=repr) == _plain(rows)
     # Tiny shards, so that common anchors are spread over several of them.
-    for name in ("PHRASES_TOGETHER", "HOT_ROWS", "HELD_STRETCHES"):
+    for name in ("SHARD_ROWS", "HOT_ROWS", "HELD_STRETCHES"):
         monkeypatch.setattr(passages, name, 7)
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_removed, bytes(r.kept)) for r in got), key=repr) == _plain(rows)
