@@ -16,6 +16,7 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +27,11 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 
 SHARD_ROWS = 5_000
-HELD_STRETCHES = 100_000
+HELD_STRETCHES = 50_000
 # Anchors with more than HOT_ROWS stretches and one in HOT_SHARE of all are spread over several shards; there are
 # fewer than HOT_SHARE of them.
 HOT_ROWS, HOT_SHARE = 5_000, 4096
-FILTER_BITS = 27
+FILTER_BITS = 26
 
 _PLACES = np.random.default_rng(17).integers(1, 2**63, ANCHOR_WORDS, dtype=np.uint64) * 2 + 1
 # Rows without an id come after all others.
@@ -41,16 +42,17 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def key_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """A bit map of 2**FILTER_BITS bits in which all keys are set, and a few others by chance."""
+def key_filter(keys: DataFrame, column: str) -> Broadcast:
+    """A bit map of 2**FILTER_BITS bits in which all keys are set, and a few others by chance, for all tasks."""
     bit = F.col(column).bitwiseAND(2**FILTER_BITS - 1)
     words = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits"))
     words, filled = words.toArrow(), np.zeros(2 ** (FILTER_BITS - 6), dtype=np.int64)
     filled[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return filled
+    return keys.sparkSession.sparkContext.broadcast(filled)
 
 
-def may_hold(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def may_hold(keys_held: Broadcast, keys: np.ndarray) -> np.ndarray:
+    filled = keys_held.value
     return filled[(keys & (2**FILTER_BITS - 1)) >> 6] >> (keys & 63) & 1 == 1
 
 
@@ -77,19 +79,17 @@ def _stretches(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return anchors[heads].view(np.int64), at[heads], at[last] + window
 
 
-def _anchors(docs: DataFrame, firsts: np.ndarray, window: int) -> DataFrame:
+def _anchors(docs: DataFrame, firsts: Broadcast, window: int) -> DataFrame:
     """(anchor) of every stretch of the documents that ``firsts`` may hold."""
-    shared = docs.sparkSession.sparkContext.broadcast(firsts)
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            batch = batch.filter(pa.array(may_hold(shared.value, batch.column("key").to_numpy())))
+            batch = batch.filter(pa.array(may_hold(firsts, batch.column("key").to_numpy())))
             yield pa.RecordBatch.from_arrays([pa.array(_stretches(split_texts(batch.column("text")), window)[0])], ["anchor"])
 
     return docs.select("key", "text").mapInArrow(find, "anchor bigint")
 
 
-def _candidates(texts: pa.RecordBatch, firsts: np.ndarray, known: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _candidates(texts: pa.RecordBatch, firsts: Broadcast, known: Broadcast, window: int) -> tuple[np.ndarray, ...]:
     """(anchor, id, key, start, phrase) of the stretches whose anchors may recur; words are joined by single blanks."""
     texts = texts.filter(pa.array(may_hold(firsts, texts.column("key").to_numpy())))
     split = split_texts(texts.column("text"))
@@ -108,13 +108,11 @@ def _windows(phrase: bytes, window: int) -> list[bytes]:
     return [b" ".join(words[start : start + window]) for start in range(len(words) - window + 1)]
 
 
-def _contexts(docs: DataFrame, firsts: np.ndarray, anchors: np.ndarray, hot: dict[int, int], window: int) -> DataFrame:
+def _contexts(docs: DataFrame, firsts: Broadcast, known: Broadcast, hot: dict[int, int], window: int) -> DataFrame:
     """(anchor, part, phrase, low, high): each stretch once per task, with the first and last document seen with it.
 
     Stretches of ``hot`` anchors are cut into windows, which are dealt to the anchor's parts by what they say.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((firsts, anchors, hot))
-
     def rows(held: dict) -> pa.RecordBatch:
         anchor, part, phrase = zip(*held) if held else ((), (), ())
         low, high = zip(*held.values()) if held else ((), ())
@@ -122,7 +120,6 @@ def _contexts(docs: DataFrame, firsts: np.ndarray, anchors: np.ndarray, hot: dic
         return pa.RecordBatch.from_arrays(columns, ["anchor", "part", "phrase", "low", "high"])
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts, known, hot = shared.value
         held: dict[tuple, tuple[int, int]] = {}
         for batch in sliced(batches):
             anchors, ids, _, _, phrases = _candidates(batch, firsts, known, window)
@@ -187,14 +184,13 @@ def _recurring(contexts: DataFrame, window: int) -> DataFrame:
     return met.mapInArrow(confirm, "anchor bigint, phrase binary, owner bigint")
 
 
-def _streamed(docs: DataFrame, firsts: np.ndarray, anchors: np.ndarray, window: int) -> DataFrame:
+def _streamed(docs: DataFrame, firsts: Broadcast, known: Broadcast, window: int) -> DataFrame:
     """(anchor, id, key, start, phrase) of every stretch that may hold a recurring phrase."""
-    shared = docs.sparkSession.sparkContext.broadcast((firsts, anchors))
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            columns = _candidates(batch, *shared.value, window)
+            columns = _candidates(batch, firsts, known, window)
             yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], ["anchor", "id", "key", "start", "phrase"])
 
     return docs.mapInArrow(find, "anchor bigint, id bigint, key bigint, start int, phrase binary")
@@ -273,13 +269,11 @@ def _locate(window: int):
     return locate
 
 
-def _chosen(docs: DataFrame, keys: np.ndarray, held: bool) -> DataFrame:
+def _chosen(docs: DataFrame, keys: Broadcast, held: bool) -> DataFrame:
     """The rows of ``docs`` whose key ``keys`` may hold, or all others."""
-    shared = docs.sparkSession.sparkContext.broadcast(keys)
-
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(shared.value, batch.column("key").to_numpy()) == held))
+            yield batch.filter(pa.array(may_hold(keys, batch.column("key").to_numpy()) == held))
 
     return docs.mapInArrow(choose, docs.schema)
 
