@@ -269,20 +269,26 @@ def _locate(window: int):
     return locate
 
 
-def _chosen(docs: DataFrame, keys: Broadcast, held: bool) -> DataFrame:
-    """The rows of ``docs`` whose key ``keys`` may hold, or all others."""
+def _changed(docs: DataFrame, keys: Broadcast) -> DataFrame:
+    """The rows of ``docs`` whose key ``keys`` may hold."""
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(keys, batch.column("key").to_numpy()) == held))
+        for batch in sliced(batches):
+            yield batch.filter(pa.array(may_hold(keys, batch.column("key").to_numpy())))
 
     return docs.mapInArrow(choose, docs.schema)
 
 
-def _strip(window: int):
-    """A task function for the words, the removed words and what is left of each text, given its spans."""
+def _strip(window: int, changed: Broadcast | None = None):
+    """A task function for the words, the removed words and what is left of each text, given its spans.
+
+    It leaves out rows whose key ``changed`` may hold.
+    """
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
+            if changed is not None:
+                batch = batch.filter(pa.array(~may_hold(changed, batch.column("key").to_numpy())))
             texts, spans = split_texts(batch.column("text")), batch.column("spans")
             change = np.zeros(len(texts.starts) + 1, dtype=np.int64)
             row = np.repeat(np.arange(batch.num_rows), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
@@ -339,6 +345,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     spans = materialize(spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     # Only texts that lose words move to their spans.
     texts, changed = docs.withColumn("key", _row_key()), key_filter(spans, "key")
-    joined = _chosen(texts, changed, True).join(spans, "key", "left").select("doc_id", "text", "spans")
-    whole = _chosen(texts, changed, False).select("doc_id", "text", F.lit(None).cast(joined.schema["spans"].dataType).alias("spans"))
-    return joined.union(whole).mapInArrow(_strip(window), "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
+    moved = _changed(texts, changed).join(spans, "key", "left")
+    whole = texts.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    schema = "doc_id bigint, n_words bigint, n_removed bigint, kept binary"
+    return moved.mapInArrow(_strip(window), schema).union(whole.mapInArrow(_strip(window, changed), schema))
