@@ -3,7 +3,8 @@
 Commands:
 
 ``land``     land every pending source of a manifest into the raw zone
-``publish``  rebuild the curated table from the raw zone and register it
+``publish``  publish the raw zone as a new version of the curated table
+``compact``  merge small files of the published table, month by month
 ``run``      both, in that order
 ``report``   write one report as Parquet, over the published table or a tables folder
 """
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from farelake.operators import profile, quality, reports
 from farelake.plans.landing import land_and_publish, land_files
 from farelake.plans.profiles import AMOUNT_BIN_WIDTH, ANALYSED
-from farelake.plans.publish import publish_trips
+from farelake.plans.publish import rebuild_trips
 from farelake.plans.tables import curated_trips
+from farelake.sources.versions import compact_months
 
 # Reports over curated trips: the published table, or the drops of a tables folder curated on the fly.
 REPORTS = {
@@ -61,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--table", required=True, help="catalog table name")
 
     landing_args(commands.add_parser("land", help="land pending sources"))
-    publish_args(commands.add_parser("publish", help="rebuild and register the curated table"))
+    publish_args(commands.add_parser("publish", help="publish a new version of the curated table"))
+    commands.add_parser("compact", help="merge small files month by month").add_argument("--table", required=True, help="catalog table name")
     run = commands.add_parser("run", help="land, then publish")
     landing_args(run)
     run.add_argument("--curated", required=True, help="curated dataset folder")
@@ -83,8 +86,10 @@ def main(argv=None) -> None:
         statuses = land_files(spark, spark.read.parquet(args.manifest), args.raw, args.ledger, **base)
         _print_all(statuses.groupBy("status").agg(F.count("*").alias("sources"), F.sum("bytes").alias("bytes")).orderBy("status"))
     elif args.command == "publish":
-        table = publish_trips(spark, args.raw, args.curated, args.table)
+        table = rebuild_trips(spark, args.raw, args.curated, args.table)
         _print_all(table.groupBy("year", "month").count().orderBy("year", "month"))
+    elif args.command == "compact":
+        print(compact_months(spark, args.table) or "nothing to merge")
     elif args.command == "run":
         manifest = spark.read.parquet(args.manifest)
         table = land_and_publish(spark, manifest, args.raw, args.ledger, args.curated, args.table, **base)

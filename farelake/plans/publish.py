@@ -23,7 +23,8 @@ from farelake.plans.tables import (
 )
 from farelake.plans.workspace import fresh_folder, fresh_table_name
 from farelake.schema import PARTITION_KEYS
-from farelake.sources import catalog
+from farelake.sources import catalog, versions
+from farelake.sources.catalog import TableNameTaken
 from farelake.sources.curated import EmptyInput, scan_curated, write_partitioned
 from farelake.sources.raw_files import path_part, read_unified
 
@@ -32,10 +33,6 @@ class NothingToPublish(RuntimeError):
     """The raw zone holds no trip files; publishing would erase the table."""
 
 
-class TableNameTaken(ValueError):
-    """The table name already stands for another dataset."""
-
-
 def publish_trips(
     spark: SparkSession,
     raw_location: str | Sequence[str],
@@ -55,6 +52,18 @@ def publish_trips(
     return catalog.register_external_table(spark, table, curated_path, curated.schema, PARTITION_KEYS)
 
 
+def rebuild_trips(spark: SparkSession, raw_location: str | Sequence[str], root: str, table: str) -> DataFrame:
+    """Publish every raw file as a new version of ``table`` below ``root``; returns it by name.
+
+    Readers keep the version before until the new one is complete.
+    """
+    try:
+        versions.rebuild(curate_trips(read_unified(spark, raw_location)), table, root)
+    except EmptyInput as empty:
+        raise NothingToPublish(f"no trip rows under {raw_location!r}") from empty
+    return spark.table(table)
+
+
 def _published(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
     """Publish the reported drops into a fresh folder; returns (table name, folder)."""
     folder = fresh_folder(spark, label)
@@ -143,6 +152,14 @@ def reissue_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def published_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changes in the published trips when the reissue replaces the months it covers."""
+    table = fresh_table_name("trips")
+    rebuild_trips(spark, drop_paths(tables_dir), fresh_folder(spark, "changes"), table)
+    before = versions.current_version(spark, table)
+    return versions.changed_rows(spark, before, versions.replace_months(reissued_months(spark, tables_dir), table))
+
+
 def audit_published(spark: SparkSession, raw_location: str | Sequence[str], table: str) -> DataFrame:
     """Lost, stale and doubled rows of a published table, per pickup month, against the raw files."""
     return compare_copies(curate_trips(read_unified(spark, raw_location)), spark.table(table))
@@ -187,6 +204,16 @@ SELECT VendorID, CAST(passenger_count AS DOUBLE), CAST(total_amount AS DOUBLE),
        tpep_pickup_datetime, tpep_dropoff_datetime, year, month
 FROM reissue"""
 
+PUBLISHED_TABLE_CHANGES_SQL = f"""{CURATED_TRIPS_SQL},{_REISSUE_SQL},
+sides AS (
+    SELECT VendorID, passenger_count, total_amount, pickup_datetime, dropoff_datetime, year, month, -1 AS n FROM trips t
+    WHERE EXISTS (SELECT 1 FROM reissue r WHERE r.year IS NOT DISTINCT FROM t.year AND r.month IS NOT DISTINCT FROM t.month)
+    UNION ALL
+    SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime, year, month, 1 FROM reissue)
+SELECT VendorID, passenger_count, total_amount, pickup_datetime, dropoff_datetime, year, month,
+       CASE WHEN sum(n) > 0 THEN 'added' ELSE 'removed' END AS change, abs(sum(n)) AS copies
+FROM sides GROUP BY 1, 2, 3, 4, 5, 6, 7 HAVING sum(n) <> 0"""
+
 REISSUE_PARTITION_COUNTS_SQL = f"""{CURATED_TRIPS_SQL},{_REISSUE_SQL},
 new_rows AS (SELECT year, month, count(*) AS new_rows FROM reissue GROUP BY year, month),
 current_rows AS (SELECT year, month, count(*) AS current_rows FROM trips GROUP BY year, month)

@@ -9,15 +9,19 @@ from farelake.schema import PARTITION_KEYS
 from farelake.sources.curated import write_partitioned
 
 
-def _quote(identifier: str) -> str:
+class TableNameTaken(ValueError):
+    """The table name already stands for another dataset."""
+
+
+def quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _quote_name(name: str) -> str:
-    return ".".join(_quote(part) for part in name.split("."))
+def quote_name(name: str) -> str:
+    return ".".join(quote(part) for part in name.split("."))
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -32,11 +36,11 @@ def table_ddl(name: str, path: str, schema: T.StructType, keys: Sequence[str] =
     if missing:
         raise ValueError(f"partition keys not in schema: {missing}")
     ordered = [f for f in schema.fields if f.name not in keys] + [by_name[k] for k in keys]
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in ordered)
-    partitioned = ", ".join(_quote(k) for k in keys)
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in ordered)
+    partitioned = ", ".join(quote(k) for k in keys)
     return (
-        f"CREATE TABLE IF NOT EXISTS {_quote_name(name)} ({columns}) USING parquet "
-        f"PARTITIONED BY ({partitioned}) LOCATION {_literal(path)}"
+        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING parquet "
+        f"PARTITIONED BY ({partitioned}) LOCATION {sql_literal(path)}"
     )
 
 
@@ -59,7 +63,7 @@ def register_external_table(
 
 def recover_partitions(spark: SparkSession, name: str) -> None:
     """Register partition folders that are new and forget those that are gone."""
-    spark.sql(f"MSCK REPAIR TABLE {_quote_name(name)} SYNC PARTITIONS")
+    spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
@@ -74,7 +78,7 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder an external table reads, as the catalog records it."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_name(name)}").where("col_name = 'Location'").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name = 'Location'").collect()
     if not rows:
         raise ValueError(f"table {name!r} has no location")
     return rows[0]["data_type"]
