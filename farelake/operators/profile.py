@@ -147,8 +147,9 @@ def quantiles_from_counts(ranged: DataFrame, probabilities: Sequence[float] = QU
         & (F.col("w.rank") < F.col("r.end")),
     ).select(F.col("w.column_name").alias("column_name"), "w.p", "w.pos", "w.rank", "r.value")
     low, high = F.min_by("value", "rank"), F.max_by("value", "rank")
-    # Equal neighbours need no interpolation, which would turn two infinities into NaN.
-    between = F.when(low == high, low).otherwise(low + (F.first("pos") - F.min("rank")) * (high - low))
+    # Equal neighbours need no interpolation, and weights of their own keep an infinite one from turning into NaN.
+    share = F.first("pos") - F.min("rank")
+    between = F.when(low == high, low).otherwise((1 - share) * low + share * high)
     return hits.groupBy("column_name", "p").agg(between.alias("value"))
 
 

@@ -73,7 +73,7 @@ def list_parquet_files(spark: SparkSession, location: str | Sequence[str]) -> li
             spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.parquet")
             .option("recursiveFileLookup", "true")
-            .load(location)
+            .load(literal_path(location))
         )
         root = path_part(location)
         return [p for p in _listed(listing) if path_part(p.rsplit("/", 1)[0]) == root]
@@ -169,6 +169,25 @@ def _spark_fields(spark: SparkSession, signature: str | None, path: str, require
     return _LAYOUT_TYPES[key]
 
 
+# Footer signatures by file, size, time of change and required columns; the oldest go first.
+_KNOWN_SIGNATURES: dict[tuple, str | None] = {}
+_MOST_KNOWN = 100_000
+
+
+def _signatures(spark: SparkSession, paths: Sequence[str], required: Sequence[str]) -> list[tuple[str | None, str]]:
+    """(signature, path) of each file.  Only footers of files that are new or changed since the last call are read."""
+    listing = spark.read.format("binaryFile").load([literal_path(p) for p in paths])
+    stamps = listing.select("path", "length", F.unix_micros("modificationTime").alias("changed")).collect()
+    keys = {path_part(row.path): (row.path, row.length, row.changed, *required) for row in stamps}
+    unknown = [path for path in paths if keys.get(path_part(path)) not in _KNOWN_SIGNATURES]
+    fresh = {row.path: row.signature for row in _footer_signatures(spark, unknown, required).collect()} if unknown else {}
+    found = [(fresh[path] if path in fresh else _KNOWN_SIGNATURES[keys[path_part(path)]], path) for path in paths]
+    _KNOWN_SIGNATURES.update({keys[path_part(path)]: signature for path, signature in fresh.items() if path_part(path) in keys})
+    while len(_KNOWN_SIGNATURES) > _MOST_KNOWN:
+        _KNOWN_SIGNATURES.pop(next(iter(_KNOWN_SIGNATURES)))
+    return found
+
+
 def _footer_signatures(spark: SparkSession, paths: Sequence[str], required: Sequence[str]):
     """One row per file with its footer signature, read by executors."""
     signature = _signature_reader(required)
@@ -195,9 +214,8 @@ def _layouts(
     if not paths:
         return []
     # Files pyarrow cannot open have no signature and are read by Spark one by one.
-    by_signature = [(row["signature"], row["path"]) for row in _footer_signatures(spark, paths, required).collect()]
     groups: dict[tuple, list[str]] = {}
-    for sig, path in sorted(by_signature, key=lambda sp: sp[1]):
+    for sig, path in sorted(_signatures(spark, paths, required), key=lambda sp: sp[1]):
         groups.setdefault(_spark_fields(spark, sig, path, required), []).append(path)
     return sorted((SchemaGroup(k, tuple(v)) for k, v in groups.items()), key=lambda g: g.paths[0])
 

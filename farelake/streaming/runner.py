@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.sources.raw_files import literal_path
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -28,7 +30,7 @@ def file_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(literal_path(folder))
 
 
 def path_stream(

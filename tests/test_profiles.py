@@ -99,3 +99,9 @@ def test_correlation_matrix_agrees_with_one_aggregate_form(spark):
             assert value is None
         else:
             assert math.isclose(value, one[f"{a}{b}"], rel_tol=1e-9)
+
+
+def test_quartile_next_to_an_infinite_value(spark):
+    df = spark.createDataFrame([(-math.inf,), (1.0,), (2.0,), (3.0,)], "x double")
+    row = profile.describe_columns(df, ["x"]).first()
+    assert (row.p25, row.p50, row.p75) == (-math.inf, 1.5, 2.25)

@@ -114,3 +114,32 @@ def test_odd_file_names_and_subfolders(spark, sf0001, scratch):
     assert read_unified(spark, paths).count() == 3 * one
     report = raw_files.raw_schema_report(spark, root).select("source").distinct().collect()
     assert sorted(r.source for r in report) == ["a b", "a%20b", "é"]
+
+
+def test_folder_names_with_pattern_signs(spark, sf0001, scratch):
+    import shutil
+
+    from farelake.streaming.curation import read_stream_curated, stream_curate_trips
+
+    root = f"{scratch}/drop[1]"
+    os.makedirs(root)
+    shutil.copy(f"{sf0001}/taxi_trips.parquet", f"{root}/a.parquet")
+    one = spark.read.parquet(f"{sf0001}/taxi_trips.parquet").count()
+    assert read_unified(spark, root).count() == one
+    stream_curate_trips(spark, root, f"{scratch}/curated", f"{scratch}/checkpoint")
+    assert read_stream_curated(spark, f"{scratch}/curated").count() == one
+
+
+def test_footers_are_read_again_only_after_a_change(spark, sf0001, scratch, monkeypatch):
+    _drifted_folder(f"{scratch}/raw")
+    before = read_unified(spark, f"{scratch}/raw").count()
+    asked = []
+    read = raw_files._footer_signatures
+    monkeypatch.setattr(raw_files, "_footer_signatures", lambda s, paths, required: asked.extend(paths) or read(s, paths, required))
+    assert read_unified(spark, f"{scratch}/raw").count() == before and not asked
+    changed = raw_files.path_part(raw_files.list_parquet_files(spark, f"{scratch}/raw")[0])
+    legacy = f"{sf0001}/taxi_trips_legacy.parquet"
+    with open(legacy, "rb") as source, open(changed, "wb") as target:
+        target.write(source.read())
+    assert read_unified(spark, f"{scratch}/raw").count() >= spark.read.parquet(legacy).count()
+    assert [raw_files.path_part(path) for path in asked] == [changed]
