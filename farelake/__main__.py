@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--raw", required=True, help="raw zone folder")
         p.add_argument("--ledger", required=True, help="landing ledger folder")
         p.add_argument("--base-url", default=None, help="base for relative manifest entries")
+        p.add_argument("--recheck", action="store_true", help="also land sources again that changed since they landed")
 
     def publish_args(p):
         p.add_argument("--raw", required=True, help="raw zone folder")
@@ -83,7 +84,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"farelake-{args.command}").getOrCreate()
     base = {"base_url": args.base_url} if getattr(args, "base_url", None) else {}
     if args.command == "land":
-        statuses = land_files(spark, spark.read.parquet(args.manifest), args.raw, args.ledger, **base)
+        statuses = land_files(spark, spark.read.parquet(args.manifest), args.raw, args.ledger, recheck=args.recheck, **base)
         _print_all(statuses.groupBy("status").agg(F.count("*").alias("sources"), F.sum("bytes").alias("bytes")).orderBy("status"))
     elif args.command == "publish":
         table = rebuild_trips(spark, args.raw, args.curated, args.table)
@@ -92,7 +93,7 @@ def main(argv=None) -> None:
         print(compact_months(spark, args.table) or "nothing to merge")
     elif args.command == "run":
         manifest = spark.read.parquet(args.manifest)
-        table = land_and_publish(spark, manifest, args.raw, args.ledger, args.curated, args.table, **base)
+        table = land_and_publish(spark, manifest, args.raw, args.ledger, args.curated, args.table, recheck=args.recheck, **base)
         _print_all(table.groupBy("year", "month").count().orderBy("year", "month"))
     else:
         trips = spark.table(args.table) if args.table else curated_trips(spark, args.tables)

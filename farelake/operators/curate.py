@@ -1,5 +1,7 @@
 """The curated trip table: three measures, two wall-clock times, pickup year and month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,23 +20,27 @@ def add_year_month(df: DataFrame, column: str = "pickup_datetime") -> DataFrame:
     )
 
 
-def curate_trips(raw: DataFrame) -> DataFrame:
+def curate_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Curate unified raw trips, dropping no rows.
 
     ``VendorID``, ``passenger_count`` and ``total_amount`` pass through (cast
     to INT, DOUBLE, DOUBLE if the frame is not conformed yet); both times are
     converted to TIMESTAMP_NTZ and renamed; ``year`` and ``month`` come from
-    the pickup, never from the dropoff or the file.
+    the pickup, never from the dropoff or the file.  Columns named in ``keep``
+    follow unchanged.
     """
-    conformed = conform_types(raw, RAW_SCHEMA)
+    kept = [raw.schema[name] for name in keep]
+    conformed = conform_types(raw, T.StructType([*RAW_SCHEMA.fields, *kept]))
     curated = conformed.select(
         "VendorID",
         "passenger_count",
         "total_amount",
         F.col("tpep_pickup_datetime").alias("pickup_datetime"),
         F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
+        *keep,
     )
-    return add_year_month(curated, "pickup_datetime")
+    dated = add_year_month(curated, "pickup_datetime")
+    return dated.select(*[name for name in dated.columns if name not in keep], *keep)
 
 
 def in_period(year: int, first_month: int, last_month: int):

@@ -102,28 +102,27 @@ def value_counts_by_range(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def quantiles_from_counts(ranged: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact interpolated percentiles ``(column_name, p, value)`` from ``value_counts_by_range``.
+def rank_ranges(counts: DataFrame) -> DataFrame:
+    """``counts`` (column_name, value, cnt, block) with ``start`` and ``end``: how many values sort before and up to each.
 
-    A value's rank range is a running count within its block plus the
-    counts of the blocks before it, so no column is gathered into one task.
+    Each ``block`` holds one range of values.  A rank is a running count within its block plus the counts of
+    the blocks before it, so no column is gathered into one task.
     """
-    present = ranged.where((F.col("level") == 0) & F.col("value").isNotNull())
-    block_sizes = present.groupBy("column_name", "block").agg(F.sum("cnt").alias("block_n"))
+    sizes = counts.groupBy("column_name", "block").agg(F.sum("cnt").alias("block_n"))
     before = Window.partitionBy("column_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_sizes.select(
-        "column_name", "block", F.coalesce(F.sum("block_n").over(before), F.lit(0)).alias("offset")
-    )
-    within = Window.partitionBy("column_name", "block").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    offsets = sizes.select("column_name", "block", F.coalesce(F.sum("block_n").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("column_name", "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     # The offsets table has one row per (column, range): bounded by the shuffle width.
-    ranked = (
-        present.join(F.broadcast(offsets), ["column_name", "block"])
-        .withColumn("end", F.col("offset") + F.sum("cnt").over(within))
-        .withColumn("start", F.col("end") - F.col("cnt"))
-    )
-    totals = block_sizes.groupBy("column_name").agg(F.sum("block_n").alias("n"))
+    ranked = counts.join(F.broadcast(offsets), ["column_name", "block"])
+    ranked = ranked.withColumn("end", F.col("offset") + F.sum("cnt").over(within))
+    return ranked.withColumn("start", F.col("end") - F.col("cnt"))
+
+
+def quantiles_from_counts(ranged: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
+    """Exact interpolated percentiles ``(column_name, p, value)`` from ``value_counts_by_range``."""
+    present = ranged.where((F.col("level") == 0) & F.col("value").isNotNull())
+    ranked = rank_ranges(present)
+    totals = present.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     targets = totals.select(
         "column_name",
         F.inline(
@@ -276,3 +275,81 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     # Both sides hold one row per pair of the given columns.
     return names.join(moments, "pair", "left").orderBy("pair").select("column_a", "column_b", "corr")
+
+
+def rank_correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_a, column_b, corr)``: Spearman's rank correlation of each unordered pair, in list order.
+
+    Each pair is ranked over the rows where both values are present; equal values share the mean of their
+    ranks.  Rows are first folded into distinct points with a count, and ranks come from counts of the distinct
+    values, by range.  NULL with fewer than two such rows or a constant side.
+    """
+    columns = list(columns)
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
+    if not pairs:
+        raise ValueError("rank_correlation_matrix needs at least two columns")
+    per_pair = [F.struct(F.lit(i).alias("pair"), _as_double(a).alias("x"), _as_double(b).alias("y")) for i, (a, b) in enumerate(pairs)]
+    present = df.select(F.inline(F.array(*per_pair))).where("x is not null and y is not null")
+    points = materialize(present.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("cnt")))
+    side = lambda name: F.struct(F.concat(F.lit(name), F.col("pair").cast("string")).alias("column_name"), F.col(name).alias("value"), "cnt")
+    sides = points.select(F.inline(F.array(side("x"), side("y")))).groupBy("column_name", "value").agg(F.sum("cnt").alias("cnt"))
+    sides = materialize(sides.repartitionByRange("column_name", "value").withColumn("block", F.spark_partition_id()))
+    # Ranks average (n + 1) / 2, so half of n is what a value's middle position is measured against.
+    ranks = rank_ranges(sides).select("column_name", "value", ((F.col("start") + F.col("end")) / 2).alias("middle"))
+    totals = points.groupBy("pair").agg(F.sum("cnt").alias("n"))
+    placed = points.join(F.broadcast(totals), "pair")
+    for name in ("x", "y"):
+        of_side = ranks.where(F.col("column_name").startswith(name)).select(
+            F.substring("column_name", 2, 9).cast("int").alias("pair"), F.col("value").alias(name), F.col("middle").alias(f"middle_{name}")
+        )
+        placed = placed.join(of_side, ["pair", name]).withColumn(f"d{name}", F.col(f"middle_{name}") - F.col("n") / 2)
+    moment = lambda a, b: F.sum(F.col("cnt") * F.col(a) * F.col(b))
+    corr = F.try_divide(moment("dx", "dy"), F.sqrt(moment("dx", "dx")) * F.sqrt(moment("dy", "dy")))
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
+    found = placed.groupBy("pair").agg(corr.alias("corr"))
+    return names.join(found, "pair", "left").orderBy("pair").select("column_a", "column_b", "corr")
+
+
+SKETCH_SIZE = 1024
+
+
+def monthly_profiles(trips: DataFrame, columns: Sequence[str], size: int = SKETCH_SIZE) -> DataFrame:
+    """One row per pickup month and column, to be stored: counts, total, extremes and a mergeable quantile sketch.
+
+    The rank error of the sketch is about 2 / ``size``, and stays there however many months are merged.
+    """
+    values = [F.struct(F.lit(name).alias("column_name"), _as_double(name).alias("value")) for name in columns]
+    long = trips.select("year", "month", F.inline(F.array(*values)))
+    return long.groupBy("year", "month", "column_name").agg(
+        F.count("value").alias("n"),
+        F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.kll_sketch_agg_double("value", F.lit(size)).alias("sketch"),
+    )
+
+
+def profile_spans(profiles: DataFrame, columns: Sequence[str], year: int, first_month: int, last_month: int) -> DataFrame:
+    """Statistics of every span of months from ``first_month`` to ``last_month``, from stored ``monthly_profiles`` alone.
+
+    Returns ``(column_name, first_month, last_month, n, n_null, mean, min, max, p25, p50, p75)``, also for spans without trips.
+    """
+    months = range(first_month, last_month + 1)
+    spans = [(name, first, last) for name in columns for first in months for last in months if first <= last]
+    spans = profiles.sparkSession.createDataFrame(spans, "column_name string, first_month int, last_month int")
+    stored = profiles.where(F.col("year") == year).withColumnRenamed("column_name", "of_column")
+    within = (F.col("of_column") == F.col("column_name")) & F.col("month").between(F.col("first_month"), F.col("last_month"))
+    # A sketch of no values has no quantiles, so only months with values are merged.
+    merged = F.kll_merge_agg_double(F.when(F.col("n") > 0, F.col("sketch")))
+    joined = F.broadcast(spans).join(stored, within).groupBy("column_name", "first_month", "last_month").agg(
+        F.sum("n").alias("n"),
+        F.sum("n_null").alias("n_null"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        merged.alias("sketch"),
+    )
+    quartile = lambda p: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p)))
+    joined = joined.withColumns({label: quartile(p) for p, label in zip(QUARTILES, _LABELS)}).drop("sketch")
+    return spans.join(joined, ["column_name", "first_month", "last_month"], "left").fillna(0, ["n", "n_null"])

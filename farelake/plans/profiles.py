@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import profile
 from farelake.plans.tables import CURATED_TRIPS_SQL, CURRENT_DROP, curated_trips, read_table
+from farelake.plans.workspace import fresh_folder
 
 # The measures the reports analyse.
 ANALYSED = ("passenger_count", "total_amount")
@@ -46,7 +47,34 @@ def measure_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.correlation_matrix(read_table(spark, tables_dir, CURRENT_DROP), HEAT_MAP_MEASURES)
 
 
+def measure_rank_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of every pair of numeric measures of the current drop; absurd distances do not distort it."""
+    return profile.rank_correlation_matrix(read_table(spark, tables_dir, CURRENT_DROP), HEAT_MAP_MEASURES)
+
+
+def stored_trip_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a profile of each month, then answer every span of January to May 2023 from the stored profiles."""
+    path = f"{fresh_folder(spark, 'profiles')}/months"
+    profile.monthly_profiles(curated_trips(spark, tables_dir), ANALYSED).write.parquet(path)
+    return profile.profile_spans(spark.read.parquet(path), ANALYSED, 2023, 1, 5)
+
+
 # The same profiles in DuckDB SQL, for the tests.
+def _rank_correlation_sql(i: int, a: str, b: str) -> str:
+    ranked = [f"rank() OVER (ORDER BY {x}) + (count(*) OVER (PARTITION BY {x}) - 1) / 2.0 AS r{k}" for k, x in enumerate((a, b))]
+    return f"""SELECT {i} AS pair, '{a}' AS column_a, '{b}' AS column_b,
+       CASE WHEN count(DISTINCT r0) > 1 AND count(DISTINCT r1) > 1 THEN corr(r0, r1) END AS corr
+FROM (SELECT {", ".join(ranked)} FROM taxi_trips WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"""
+
+
+_PAIRS = [(a, b) for i, a in enumerate(HEAT_MAP_MEASURES) for b in HEAT_MAP_MEASURES[i + 1 :]]
+MEASURE_RANK_CORRELATIONS_SQL = (
+    "SELECT column_a, column_b, corr FROM ("
+    + "\nUNION ALL\n".join(_rank_correlation_sql(i, a, b) for i, (a, b) in enumerate(_PAIRS))
+    + ") ORDER BY pair"
+)
+
+
 def _describe_sql(column: str) -> str:
     return f"""SELECT '{column}' AS column_name, count(x) AS n, count(*) - count(x) AS n_null,
        avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min,

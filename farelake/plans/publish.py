@@ -20,6 +20,7 @@ from farelake.plans.tables import (
     REISSUE_DROP,
     curated_trips,
     drop_paths,
+    parsed_time_sql,
 )
 from farelake.plans.workspace import fresh_folder, fresh_table_name
 from farelake.schema import PARTITION_KEYS
@@ -152,6 +153,22 @@ def reissue_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The text columns that keep what does not fit the type of a trip column.
+RESCUED = {
+    "VendorID": "rescued_vendor_id",
+    "tpep_pickup_datetime": "rescued_pickup",
+    "tpep_dropoff_datetime": "rescued_dropoff",
+}
+
+
+def publish_rescued_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both drops published with the raw text of every vendor and time that did not fit its column."""
+    raw = read_unified(spark, drop_paths(tables_dir), rescued=RESCUED)
+    table = fresh_table_name("trips")
+    versions.rebuild(curate_trips(raw, keep=tuple(RESCUED.values())), table, fresh_folder(spark, "rescued"))
+    return spark.table(table)
+
+
 def published_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changes in the published trips when the reissue replaces the months it covers."""
     table = fresh_table_name("trips")
@@ -204,6 +221,23 @@ SELECT VendorID, CAST(passenger_count AS DOUBLE), CAST(total_amount AS DOUBLE),
        tpep_pickup_datetime, tpep_dropoff_datetime, year, month
 FROM reissue"""
 
+def _rescued_sql(column: str, kept: str) -> str:
+    return f"CASE WHEN {kept} IS NULL THEN CAST({column} AS VARCHAR) END"
+
+
+_PARSED_PICKUP, _PARSED_DROPOFF = (parsed_time_sql(f"tpep_{end}_datetime") for end in ("pickup", "dropoff"))
+PUBLISH_RESCUED_VALUES_SQL = f"""
+SELECT VendorID, passenger_count, total_amount, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+       NULL AS rescued_vendor_id, NULL AS rescued_pickup, NULL AS rescued_dropoff
+FROM taxi_trips
+UNION ALL
+SELECT TRY_CAST(VendorID AS INTEGER), CAST(passenger_count AS DOUBLE), total_amount, {_PARSED_PICKUP}, {_PARSED_DROPOFF},
+       CAST(year({_PARSED_PICKUP}) AS INTEGER), CAST(month({_PARSED_PICKUP}) AS INTEGER),
+       {_rescued_sql("VendorID", "TRY_CAST(VendorID AS INTEGER)")},
+       {_rescued_sql("tpep_pickup_datetime", _PARSED_PICKUP)}, {_rescued_sql("tpep_dropoff_datetime", _PARSED_DROPOFF)}
+FROM taxi_trips_legacy"""
+
 PUBLISHED_TABLE_CHANGES_SQL = f"""{CURATED_TRIPS_SQL},{_REISSUE_SQL},
 sides AS (
     SELECT VendorID, passenger_count, total_amount, pickup_datetime, dropoff_datetime, year, month, -1 AS n FROM trips t

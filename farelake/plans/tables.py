@@ -44,7 +44,7 @@ def curated_trips(spark: SparkSession, tables_dir: str, drops=REPORTED_DROPS) ->
 _EXACT_TIME = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 
 
-def _parsed(column: str) -> str:
+def parsed_time_sql(column: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({column}, {_EXACT_TIME}) "
         f"THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') END"
@@ -63,8 +63,8 @@ WITH unified AS (
     SELECT TRY_CAST(VendorID AS INTEGER),
            CAST(passenger_count AS DOUBLE),
            CAST(total_amount AS DOUBLE),
-           {_parsed('tpep_pickup_datetime')},
-           {_parsed('tpep_dropoff_datetime')}
+           {parsed_time_sql('tpep_pickup_datetime')},
+           {parsed_time_sql('tpep_dropoff_datetime')}
     FROM taxi_trips_legacy
 )"""
 
@@ -85,5 +85,5 @@ ZONED_TRIPS_SQL = f"""
 WITH zoned AS (
     SELECT PULocationID, DOLocationID, total_amount, tpep_pickup_datetime AS pickup_datetime FROM taxi_trips
     UNION ALL
-    SELECT PULocationID, DOLocationID, total_amount, {_parsed('tpep_pickup_datetime')} FROM taxi_trips_legacy
+    SELECT PULocationID, DOLocationID, total_amount, {parsed_time_sql('tpep_pickup_datetime')} FROM taxi_trips_legacy
 )"""

@@ -248,6 +248,7 @@ def read_unified(
     spark: SparkSession,
     location: str | Sequence[str],
     schema: T.StructType = RAW_SCHEMA,
+    rescued: dict[str, str] | None = None,
 ) -> DataFrame:
     """All rows of all raw files as one table in ``schema``, duplicates kept.
 
@@ -255,23 +256,27 @@ def read_unified(
     columns are dropped.  Values that do not fit the target type become
     NULL (a BIGINT vendor beyond 32 bits, a malformed time).  A location
     without Parquet files gives an empty table with this schema.
+
+    ``rescued`` names a further text column for some columns.  It holds the raw
+    value wherever conversion turned one into NULL, exactly as the file has it.
     """
+    rescued = rescued or {}
     paths = list_parquet_files(spark, location)
     groups = schema_groups(spark, paths, schema.fieldNames())
     if not groups:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], T.StructType([*schema.fields, *(T.StructField(name, T.StringType()) for name in rescued.values())]))
     targets = {f.name: f.dataType for f in schema.fields}
     frames = []
     for group in groups:
         scan = spark.read.schema(group.read_schema()).parquet(*map(literal_path, group.paths))
-        frames.append(
-            scan.select(
-                *[
-                    convert(F.col(f"`{actual}`"), dtype, targets[name]).alias(name)
-                    for name, actual, dtype in group.fields
-                ]
-            )
-        )
+        columns = []
+        for name, actual, dtype in group.fields:
+            raw = F.col(f"`{actual}`")
+            converted = convert(raw, dtype, targets[name])
+            columns.append(converted.alias(name))
+            if name in rescued:
+                columns.append(F.when(converted.isNull(), raw.cast(T.StringType())).alias(rescued[name]))
+        frames.append(scan.select(*columns))
     return union_by_name(frames)
 
 

@@ -105,3 +105,48 @@ def test_quartile_next_to_an_infinite_value(spark):
     df = spark.createDataFrame([(-math.inf,), (1.0,), (2.0,), (3.0,)], "x double")
     row = profile.describe_columns(df, ["x"]).first()
     assert (row.p25, row.p50, row.p75) == (-math.inf, 1.5, 2.25)
+
+
+def _ranks(values):
+    return [sum(v < x for v in values) + (sum(v == x for v in values) + 1) / 2 for x in values]
+
+
+def test_rank_correlation_against_plain_ranks(spark):
+    rng = random.Random(4)
+    # Made-up measures with ties, NULLs, both zeros, a huge outlier and a constant.
+    rows = [(rng.choice([None, 0.0, -0.0, 1.0, 2.0]), rng.choice([1e300, 3.0, rng.random()]), rng.choice([None, rng.random()]), 7.0) for _ in range(80)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double").repartition(5)
+    for row in profile.rank_correlation_matrix(df, ["a", "b", "c", "k"]).collect():
+        i, j = "abck".index(row.column_a), "abck".index(row.column_b)
+        pairs = [(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None]
+        x, y = (_ranks([p[side] for p in pairs]) for side in (0, 1))
+        mean = (len(pairs) + 1) / 2
+        sxy = sum((a - mean) * (b - mean) for a, b in zip(x, y))
+        spread = math.sqrt(sum((a - mean) ** 2 for a in x) * sum((b - mean) ** 2 for b in y))
+        assert row.corr is None if not spread else math.isclose(row.corr, sxy / spread, abs_tol=1e-9)
+    short = spark.createDataFrame([(1.0, None), (None, 2.0), (3.0, 4.0)], "a double, b double")
+    assert [r.corr for r in profile.rank_correlation_matrix(short, ["a", "b"]).collect()] == [None]
+
+
+def test_spans_follow_from_stored_profiles(spark, sf001):
+    from farelake.plans.profiles import ANALYSED, stored_trip_profiles
+    from farelake.plans.tables import curated_trips
+
+    got = {(r.column_name, r.first_month, r.last_month): r for r in stored_trip_profiles(spark, sf001).collect()}
+    assert len(got) == 30
+    trips = curated_trips(spark, sf001).where("year = 2023").select("month", *ANALYSED).collect()
+    for (name, first, last), row in got.items():
+        span = [r[name] for r in trips if r.month is not None and first <= r.month <= last]
+        values = sorted(v for v in span if v is not None)
+        n = len(values)
+        assert (row.n, row.n_null, row["min"], row["max"]) == (n, len(span) - n, values[0], values[-1])
+        assert math.isclose(row["mean"], math.fsum(values) / n, rel_tol=1e-9)
+        for p, label in zip(profile.QUARTILES, ("p25", "p50", "p75")):
+            low, high = values.index(row[label]) + 1, n - values[::-1].index(row[label])
+            assert low - 0.01 * n - 1 <= p * n <= high + 0.01 * n + 1
+
+
+def test_spans_without_trips(spark):
+    empty = spark.createDataFrame([(2023, 2, None)], "year int, month int, x double")
+    rows = profile.profile_spans(profile.monthly_profiles(empty, ["x"]), ["x"], 2023, 1, 2).collect()
+    assert sorted(map(tuple, rows)) == [("x", a, b, 0, int(b == 2), *[None] * 6) for a, b in ((1, 1), (1, 2), (2, 2))]
