@@ -3,12 +3,16 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.sources.checkpoints import materialize
 
 
+_LINKS = "a bigint, b bigint, moved boolean"
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each record batch by links to the smallest node they connect."""
     for batch in batches:
@@ -23,40 +27,27 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = root(a), root(b)
             parent[max(a, b)] = min(a, b)
         stars = [(node, root(node)) for node in list(parent)]
-        stars = [(node, top) for node, top in stars if node != top]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*stars)] or [pa.array([], pa.int64())] * 2, ["a", "b"])
-
-
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        nodes, roots = list(zip(*[star for star in stars if star[0] != star[1]])) or ((), ())
+        moved = pc.any(batch.column("moved")).as_py() or False
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64()), pa.array([moved] * len(nodes), pa.bool_())], ["a", "b", "moved"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): root is the smallest node reachable.
 
-    Links are rewritten in turns until each component is a star around its
-    smallest node.  A turn points every node's larger neighbours, then its
-    smaller ones, at its smallest neighbour.  Nodes without links are absent;
-    rows with a null end are ignored.
+    Links are rewritten in turns until each component is a star around its smallest node.  A turn points every
+    node and all its neighbours at the smallest among them, and notes whether that was news to any.  Nodes without
+    links are absent; rows with a null end are ignored.
     """
-    links = links.where("a is not null and b is not null and a <> b").select("a", "b")
-    links = materialize(links.mapInArrow(_local_stars, "a bigint, b bigint").distinct())
-    before = _state(links)
-    while before[0]:
-        both = links.union(links.select("b", "a"))
-        # The smallest neighbours are written out, so that the joins below read two plain tables
-        # and Spark can split the rows of a node with very many links.
-        least = materialize(both.groupBy("a").agg(F.min("b").alias("m")))
-        large = materialize(
-            both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        )
-        least = materialize(large.groupBy("a").agg(F.min("b").alias("m")))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = materialize(small.union(least.select("a", F.col("m").alias("b"))).distinct())
-        after = _state(links)
-        if after == before:
-            break
-        before = after
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-    )
+    links = links.where("a is not null and b is not null and a <> b").select("a", "b", F.lit(True).alias("moved"))
+    links = materialize(links.mapInArrow(_local_stars, _LINKS))
+    while not links.where("moved").isEmpty():
+        both = links.select("a", "b").union(links.select("b", "a"))
+        # The smallest neighbours are written out, so that the join reads two plain tables and Spark can split
+        # the rows of a node with very many links.
+        least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
+        told = both.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"), (F.col("m") != F.least("a", "b")).alias("moved"))
+        told = told.union(least.select("a", F.col("m").alias("b"), F.lit(False))).where("a <> b")
+        links = materialize(told.mapInArrow(_local_stars, _LINKS))
+    star = lambda node: F.struct(F.col(node).alias("node"), F.col("b").alias("root"))
+    return links.select(F.inline(F.array(star("a"), star("b")))).distinct()

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from farelake.sources.checkpoints import materialize
 
 DAMPING = 0.85
-MAX_TURNS = 30
 TOLERANCE = 1e-4
 BLOCK_SHARE = 0.8
 
@@ -66,30 +65,28 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(host, trust, distrust) of every host that either reaches.
 
-    ``seeds`` has (host, trust, distrust) starting weights.  Each turn joins the
-    ranks to the links and adds them up by host, until ranks change by less than
-    TOLERANCE in all.
+    ``seeds`` has (host, trust, distrust) starting weights.  They share one scale, so a host's two ranks can be
+    compared.  Each turn joins the ranks to the links and adds them up by host, until all changes together are
+    less than TOLERANCE of the starting weights.  Damping shrinks the changes with every turn, so this ends.
     """
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("weight")) for k in ("trust", "distrust"))))
     start = seeds.select("host", kinds.alias("s")).select("host", "s.kind", "s.weight").where("weight > 0")
-    totals = start.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = materialize(start.join(F.broadcast(totals), "kind").select("host", "kind", (F.col("weight") / F.col("total")).alias("rank")))
+    start = materialize(start.withColumnRenamed("weight", "rank"))
+    total = start.agg(F.sum("rank")).first()[0] or 0
     both = links.select("source", "target", "links", F.lit("trust").alias("kind")).union(
         links.select("target", "source", "links", F.lit("distrust"))
     )
     leaving = both.groupBy("source", "kind").agg(F.sum("links").alias("total"))
     edges = materialize(both.join(leaving, ["source", "kind"]).select("source", "target", "kind", (F.col("links") / F.col("total")).alias("share")))
-    ranks = start
-    for _ in range(MAX_TURNS if edges.head(1) else 0):
+    ranks, change = start, total if edges.head(1) else 0
+    while change > TOLERANCE * total:
         moved = ranks.withColumnRenamed("host", "source").join(edges, ["source", "kind"])
         moved = moved.select(F.col("target").alias("host"), "kind", (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
         stay = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
         new = materialize(stay.unionByName(moved).groupBy("host", "kind").agg(F.sum("rank").alias("rank")))
         change = new.join(ranks.withColumnRenamed("rank", "old"), ["host", "kind"], "full")
-        change = change.agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))).first()[0]
+        change = change.agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))).first()[0] or 0
         ranks = new
-        if change is None or change < TOLERANCE:
-            break
     rank = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(rank("trust"), rank("distrust"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from farelake.llm.tokens import WordEncoder, load_tokenizer, read_definition
+from farelake.llm.tokens import PieceEncoder, load_tokenizer, read_definition
 from farelake.llm.words import sliced
 
 WINDOW_TOKENS = 2048
@@ -118,10 +118,9 @@ def pack_documents(
     definition = read_definition(tokenizer)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        encoder, end = WordEncoder(load_tokenizer(definition)), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = PieceEncoder(load_tokenizer(definition)), np.array([end_id], dtype="<u4").tobytes()
         for batch in sliced(batches):
             texts = [text or b"" for text in batch.column("text").cast(pa.large_binary()).to_pylist()]
-            encoder.learn(texts)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
                 yield doc_id, encoder.encode(text) + end
 

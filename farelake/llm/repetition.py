@@ -110,7 +110,7 @@ def duplicate_lines(texts: Texts) -> np.ndarray:
     breaks = np.flatnonzero(texts.data == 0x0A)
     begins = np.unique(np.concatenate([texts.offsets[:-1], breaks + 1]))
     begins = begins[begins < len(texts.data)]
-    stops = np.append(begins[1:], len(texts.data))
+    stops = np.append(begins, len(texts.data))[1:]
     owner = np.searchsorted(texts.offsets, begins, side="right") - 1
     ends_in_break = texts.data[stops - 1] == 0x0A if len(stops) else np.zeros(0, dtype=bool)
     stops = stops - ends_in_break

@@ -1,6 +1,7 @@
 """Encoding whole texts with a tokenizer file whose tokens never cross white space."""
 
 import os
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -95,3 +96,52 @@ class WordEncoder(dict):
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
+
+
+# Letters that lower-case alike everywhere and stay single letters under NFC.
+_LETTERS = "a-zß-öø-ÿ"
+# Words of these letters, digits and ASCII signs split into runs of letters, single digits and runs of signs.
+# An apostrophe may start a contraction, which is a piece of its own kind.
+_PLAIN = re.compile(rf"[{_LETTERS}0-9!-&(-/:-@\[-`{{-~]+")
+_PIECES = re.compile(rf"[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+")
+
+
+class PieceEncoder:
+    """Encodes texts word by word, and new words by their pieces, which far fewer words than texts bring along.
+
+    Only words with other signs or scripts need the tokenizer's own rules.  Ids are little-endian unsigned 32-bit
+    integers.  Both memories are bounded: past ``words`` or ``pieces`` entries they start afresh.  Bytes that are
+    not UTF-8 count as the replacement character.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, words: int = 250_000, pieces: int = 300_000):
+        self._tokenizer, self._most_words, self._most_pieces = tokenizer, words, pieces
+        self._words: dict[bytes, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+        spelt = (chr(code) for code in range(0xDF, 0x100) if code != 0xF7)
+        self._spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in spelt}
+
+    def _piece(self, piece: str) -> bytes:
+        tokens = self._tokenizer.model.tokenize(piece if piece.isascii() else piece.translate(self._spelling))
+        ids = self._pieces[piece] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        lower, known = text.lower(), self._pieces.get
+        if word.isalpha():
+            ids = known(lower) or self._piece(lower)
+        elif _PLAIN.fullmatch(lower) and "<|" not in lower:
+            ids = b"".join([known(piece) or self._piece(piece) for piece in _PIECES.findall(lower)])
+        else:
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self._words[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self._words) > self._most_words:
+            self._words.clear()
+        if len(self._pieces) > self._most_pieces:
+            self._pieces.clear()
+        known = self._words
+        return b"".join([known[word] if word in known else self._word(word) for word in text.split()])
