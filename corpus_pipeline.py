@@ -6,34 +6,62 @@ restart never goes back further than one stage.
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.llm.near_duplicates import duplicate_groups
 from farelake.llm.packing import pack_documents
 from farelake.llm.quality import fit_quality, score_quality
 from farelake.llm.repetition import judge_repetition
+from farelake.sources.checkpoints import materialize
+
+
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
+    """The rows of ``docs`` that pass ``verdict`` after ``judge``, whose result columns clash with none of theirs."""
+    apart = [name if name == "text" else f"_column_{i}" for i, name in enumerate(docs.columns)]
+    return judge(docs.toDF(*apart)).where(verdict).select(*apart).toDF(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality model, fitted on the labelled ones, rejects."""
+    """Drop documents that the quality model, fitted on the labelled ones, rejects.
+
+    Every row is judged by its text alone, so repeated rows and missing ids make no difference.  Null and empty
+    texts get the model's base score.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return _judged(docs, lambda rows: score_quality(rows, model), "predicted = 1")
 
 
 def drop_repetitive_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are too short or mostly repeat themselves."""
-    return judge_repetition(docs).where("kept").select(docs.columns)
+    """Drop documents that are too short, null and empty ones included, or mostly repeat themselves."""
+    return _judged(docs, judge_repetition, "kept")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    repeats = duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest doc_id, rows without an id last.
+
+    Rows are told apart by id and text together, so rows that share an id are judged on their own, and of fully
+    equal ones a single one stays.  Rows without words are in no group and all stay.
+    """
+    key = F.xxhash64("doc_id", "text").alias("_row_key")
+    groups = duplicate_groups(docs.select(key.alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = materialize(groups.groupBy(F.col("doc_id").alias("_row_key"), "component_id").count())
+    named = docs.select(key, "doc_id").distinct().join(groups, "_row_key")
+    first = F.min_by("_row_key", F.struct(F.isnull("doc_id"), "doc_id", "_row_key"))
+    first = named.groupBy("component_id").agg(first.alias("first"))
+    later = groups.join(first, "component_id").where("_row_key <> first").select("_row_key")
+    kept = docs.select(key, "*").join(later, "_row_key", "left_anti")
+    repeated = materialize(groups.where("count > 1").select("_row_key"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"])
+        kept = kept.join(repeated, "_row_key", "left_anti").union(once)
+    return kept.drop("_row_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences."""
+    """Tokenise the documents and pack them into training sequences; a null text is its end marker alone."""
     return pack_documents(docs)
 
 
