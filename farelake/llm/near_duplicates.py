@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
-from farelake.llm.words import Texts, mix, sliced, split_texts
+from farelake.llm.words import Texts, mix, release_memory, sliced, split_texts
 from farelake.sources.checkpoints import materialize
 
 SHINGLE_WORDS = 5
@@ -211,6 +211,8 @@ def _by_run(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+    held.clear()
+    release_memory()
 
 
 def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -114,7 +114,7 @@ class PieceEncoder:
     not UTF-8 count as the replacement character.
     """
 
-    def __init__(self, tokenizer: Tokenizer, words: int = 250_000, pieces: int = 300_000):
+    def __init__(self, tokenizer: Tokenizer, words: int = 150_000, pieces: int = 200_000):
         self._tokenizer, self._most_words, self._most_pieces = tokenizer, words, pieces
         self._words: dict[bytes, bytes] = {}
         self._pieces: dict[str, bytes] = {}

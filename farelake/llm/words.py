@@ -116,6 +116,12 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:]):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what finished batches took.  Spark keeps a task's worker, and idle workers would hold on to it."""
+    pa.default_memory_pool().release_unused()
 
 
 def sum_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
