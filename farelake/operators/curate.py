@@ -1,6 +1,7 @@
 """The curated trip table: three measures, two wall-clock times, pickup year and month."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,3 +52,10 @@ def in_period(year: int, first_month: int, last_month: int):
 def filter_period(df: DataFrame, year: int = 2023, first_month: int = 1, last_month: int = 5) -> DataFrame:
     """Keep rows of ``year`` with ``first_month <= month <= last_month``; NULLs fail."""
     return df.where(in_period(year, first_month, last_month))
+
+
+def picked_up_between(first: date, last: date):
+    """Predicate for pickups from ``first`` to ``last``, both days included, that prunes partitions as well."""
+    months = F.col("year") * 12 + F.col("month")
+    day = F.col("pickup_datetime").cast("date")
+    return months.between(first.year * 12 + first.month, last.year * 12 + last.month) & day.between(F.lit(first), F.lit(last))

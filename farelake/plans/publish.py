@@ -18,12 +18,13 @@ from farelake.operators.reports import monthly_avg_amount as monthly_report
 from farelake.plans.tables import (
     CURATED_TRIPS_SQL,
     REISSUE_DROP,
+    ZONED_TRIPS_SQL,
     curated_trips,
     drop_paths,
     parsed_time_sql,
 )
 from farelake.plans.workspace import fresh_folder, fresh_table_name
-from farelake.schema import PARTITION_KEYS
+from farelake.schema import PARTITION_KEYS, ZONED_RAW_SCHEMA, ZONES
 from farelake.sources import catalog, versions
 from farelake.sources.catalog import TableNameTaken
 from farelake.sources.curated import EmptyInput, scan_curated, write_partitioned
@@ -153,6 +154,9 @@ def reissue_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The layout under which one zone's trips of a week lie in few files.
+BY_ZONE = ("PULocationID", "pickup_datetime")
+
 # The text columns that keep what does not fit the type of a trip column.
 RESCUED = {
     "VendorID": "rescued_vendor_id",
@@ -169,6 +173,14 @@ def publish_rescued_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def publish_trips_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both drops published with their zones, each month's files laid out by pickup zone, then by time."""
+    raw = read_unified(spark, drop_paths(tables_dir), ZONED_RAW_SCHEMA)
+    table = fresh_table_name("trips")
+    versions.rebuild(curate_trips(raw, keep=ZONES), table, fresh_folder(spark, "zones"), cluster_by=BY_ZONE)
+    return spark.table(table)
+
+
 def published_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changes in the published trips when the reissue replaces the months it covers."""
     table = fresh_table_name("trips")
@@ -238,6 +250,11 @@ SELECT TRY_CAST(VendorID AS INTEGER), CAST(passenger_count AS DOUBLE), total_amo
        {_rescued_sql("tpep_pickup_datetime", _PARSED_PICKUP)}, {_rescued_sql("tpep_dropoff_datetime", _PARSED_DROPOFF)}
 FROM taxi_trips_legacy"""
 
+PUBLISH_TRIPS_BY_ZONE_SQL = f"""{ZONED_TRIPS_SQL}
+SELECT VendorID, passenger_count, total_amount, pickup_datetime, dropoff_datetime,
+       CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month, PULocationID, DOLocationID
+FROM zoned"""
+
 PUBLISHED_TABLE_CHANGES_SQL = f"""{CURATED_TRIPS_SQL},{_REISSUE_SQL},
 sides AS (
     SELECT VendorID, passenger_count, total_amount, pickup_datetime, dropoff_datetime, year, month, -1 AS n FROM trips t

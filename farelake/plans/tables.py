@@ -83,7 +83,11 @@ trips AS (
 
 ZONED_TRIPS_SQL = f"""
 WITH zoned AS (
-    SELECT PULocationID, DOLocationID, total_amount, tpep_pickup_datetime AS pickup_datetime FROM taxi_trips
+    SELECT VendorID, CAST(passenger_count AS DOUBLE) AS passenger_count, total_amount, PULocationID, DOLocationID,
+           tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime
+    FROM taxi_trips
     UNION ALL
-    SELECT PULocationID, DOLocationID, total_amount, {parsed_time_sql('tpep_pickup_datetime')} FROM taxi_trips_legacy
+    SELECT TRY_CAST(VendorID AS INTEGER), CAST(passenger_count AS DOUBLE), total_amount, PULocationID, DOLocationID,
+           {parsed_time_sql('tpep_pickup_datetime')}, {parsed_time_sql('tpep_dropoff_datetime')}
+    FROM taxi_trips_legacy
 )"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import traffic
-from farelake.plans.tables import CURATED_TRIPS_SQL, ZONED_TRIPS_SQL, curated_trips, drop_paths
-from farelake.schema import ZONE_SCHEMA
+from farelake.operators import forecast, traffic
+from farelake.plans.tables import CURATED_TRIPS_SQL, CURRENT_DROP, ZONED_TRIPS_SQL, curated_trips, drop_paths
+from farelake.schema import ZONE_SCHEMA, ZONED_RAW_SCHEMA
 from farelake.sources.raw_files import read_unified
 
 
@@ -33,6 +33,17 @@ def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.trips_in_progress(curated_trips(spark, tables_dir))
 
 
+def wait_for_next_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median time from a dropoff of January to May 2023 to the next pickup in its zone."""
+    trips = read_unified(spark, drop_paths(tables_dir), ZONED_RAW_SCHEMA)
+    return traffic.wait_for_next_pickup(trips, "2023-01-01", "2023-05-31")
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual pickups per zone and hour of the week from 25 May 2023, over the current drop."""
+    return forecast.forecast_zone_demand(read_unified(spark, drop_paths(tables_dir, (CURRENT_DROP,)), ZONE_SCHEMA), "2023-05-25")
+
+
 # The same reports in DuckDB SQL, for the tests.
 PICKUP_ZONE_DAILY_SQL = f"""{ZONED_TRIPS_SQL}
 SELECT PULocationID, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, avg(total_amount) AS avg_total_amount
@@ -59,3 +70,11 @@ starts AS (SELECT date_trunc('hour', p) AS hour_start, count(*) AS started FROM
 under_way AS (SELECT hour_start, count(*) AS in_progress FROM hours JOIN timed ON p <= hour_start AND d > hour_start GROUP BY 1)
 SELECT hour_start, coalesce(in_progress, 0) AS in_progress, coalesce(started, 0) AS started
 FROM hours LEFT JOIN starts USING (hour_start) LEFT JOIN under_way USING (hour_start)"""
+
+WAIT_FOR_NEXT_PICKUP_SQL = f"""{ZONED_TRIPS_SQL},
+dropoffs AS (
+    SELECT DOLocationID, dropoff_datetime AS d FROM zoned
+    WHERE dropoff_datetime >= TIMESTAMP '2023-01-01' AND dropoff_datetime < TIMESTAMP '2023-06-01'),
+pickups AS (SELECT PULocationID, pickup_datetime AS p FROM zoned WHERE pickup_datetime IS NOT NULL)
+SELECT DOLocationID, count(*) AS dropoffs, count(*) - count(p) AS unanswered, median(epoch_us(p) - epoch_us(d)) / 1e6 AS median_wait
+FROM dropoffs ASOF LEFT JOIN pickups ON DOLocationID = PULocationID AND d <= p GROUP BY 1"""

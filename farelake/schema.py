@@ -31,6 +31,10 @@ ZONE_SCHEMA = T.StructType(
     ]
 )
 
+# The zones of a trip, and the raw columns together with them.
+ZONES = ("PULocationID", "DOLocationID")
+ZONED_RAW_SCHEMA = T.StructType([*RAW_SCHEMA.fields, *(T.StructField(zone, T.IntegerType()) for zone in ZONES)])
+
 CURATED_SCHEMA = T.StructType(
     [
         T.StructField("VendorID", T.IntegerType()),

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schema import CURATED_SCHEMA, PARTITION_KEYS
 
+# About 100 MB of trips.
+CLUSTERED_FILE_ROWS = 4_000_000
+
 
 def write_overwrite(df: DataFrame, path: str) -> None:
     """Replace everything under ``path`` with unpartitioned Parquet.
@@ -25,6 +28,8 @@ def write_partitioned(
     keys: Sequence[str] = PARTITION_KEYS,
     dynamic: bool = False,
     require_rows: bool = False,
+    cluster_by: Sequence[str] = (),
+    rows_per_file: int = CLUSTERED_FILE_ROWS,
 ) -> None:
     """Write Parquet under ``path`` in one folder per key value, nested in key order.
 
@@ -35,10 +40,20 @@ def write_partitioned(
     execution gives a large partition several well-sized files and a small one
     a single file, from one scan of the input.  With ``require_rows`` an empty
     input raises ``EmptyInput`` before anything is replaced.
+
+    With ``cluster_by`` the rows of a partition are instead dealt to its files in the
+    order of these columns.  Each file then covers a narrow range of them, which its
+    footer states, so a query for a few values skips most files.  No file holds more
+    than ``rows_per_file`` rows, so a frequent value gets several, parted by the next column.
     """
     if require_rows and df.isEmpty():
         raise EmptyInput("no rows to write")
-    writer = df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys)
+    if cluster_by:
+        order = (*keys, *cluster_by)
+        writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.option("maxRecordsPerFile", rows_per_file)
+    else:
+        writer = df.hint("rebalance", *keys).write
+    writer = writer.mode("overwrite").partitionBy(*keys)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 

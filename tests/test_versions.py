@@ -1,10 +1,14 @@
 """Versioned publishing: readers see whole versions, and writes share what they do not change."""
 
 from collections import Counter
+from datetime import date, datetime
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.operators import curate
 from farelake.plans import publish
 from farelake.plans.tables import curated_trips
 from farelake.sources import versions
@@ -94,3 +98,41 @@ def test_readers_of_one_month_open_its_files_only(spark, trips, scratch):
     versions.rebuild(trips, "v_prune", scratch)
     plan = spark.table("v_prune").where("year = 2023 and month = 3")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "InMemoryFileIndex(1 paths)" in plan
+
+
+def _files_in_range(spark, table, zone, first, last):
+    """Files of ``table`` whose footers do not rule out a pickup in ``zone`` between two times, and all its files."""
+    possible, paths = 0, [unquote(urlparse(uri).path) for uri in spark.table(table).inputFiles()]
+    for path in paths:
+        groups = pq.ParquetFile(path).metadata
+        names = groups.schema.names
+        range_of = lambda g, name: groups.row_group(g).column(names.index(name)).statistics
+        possible += any(
+            range_of(g, "PULocationID").min <= zone <= range_of(g, "PULocationID").max
+            and range_of(g, "pickup_datetime").has_min_max
+            and range_of(g, "pickup_datetime").min <= last
+            and range_of(g, "pickup_datetime").max >= first
+            for g in range(groups.num_row_groups)
+        )
+    return possible, len(paths)
+
+
+def test_one_zone_and_week_lie_in_few_files(spark, sf001, odd_tables, scratch, monkeypatch):
+    for tables in (sf001, odd_tables):
+        assert_same_rows(publish.publish_trips_by_zone(spark, tables).collect(), duck(tables, publish.PUBLISH_TRIPS_BY_ZONE_SQL))
+    # A third of all trips start in one zone, and files are small.
+    trips = publish.publish_trips_by_zone(spark, sf001)
+    trips = trips.withColumn("PULocationID", F.when(F.xxhash64("pickup_datetime") % 3 == 0, 161).otherwise(F.col("PULocationID")))
+    write = versions.write_partitioned
+    monkeypatch.setattr(versions, "write_partitioned", lambda *given, **named: write(*given, **named, rows_per_file=250))
+    versions.rebuild(trips.where("month <> 3 or VendorID = 1"), "v_zones", scratch, cluster_by=publish.BY_ZONE)
+    versions.append(trips.where("month = 3 and VendorID <> 1"), "v_zones")
+    assert versions.compact_months(spark, "v_zones") and versions.compact_months(spark, "v_zones") is None
+    assert versions.clustering(spark, "v_zones") == list(publish.BY_ZONE)
+    for zone in (161, 48):
+        found, files = _files_in_range(spark, "v_zones", zone, datetime(2023, 3, 6), datetime(2023, 3, 13))
+        assert files > 100 and found <= 10
+    week = curate.picked_up_between(date(2023, 3, 6), date(2023, 3, 12))
+    wanted = "pickup_datetime >= '2023-03-06' and pickup_datetime < '2023-03-13'"
+    assert _rows(spark.table("v_zones").where(week)) == _rows(trips.where("VendorID is not null").where(wanted))
+    assert len(spark.table("v_zones").where(week).inputFiles()) < files / 4
