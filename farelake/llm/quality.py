@@ -1,11 +1,12 @@
-"""Text quality scores from naive Bayes support vectors over n-grams of word forms.
+"""Text quality scores from naive Bayes support vectors over words and n-grams of word forms.
 
 A word's form keeps its punctuation and folds runs of capitals, small letters
 and digits into one sign each; a word equal to the one before it has a form of
 its own.  N-grams of forms show shouting, symbol noise, tables and stuttering in
-any language.  Each n-gram present counts as the log of its rate in good texts
-over its rate in bad ones, and a linear hinge-loss model is fitted on these by
-dual coordinate descent.
+any language; the words themselves, ignoring case, show what a text is about.
+Each feature present counts as the log of its rate in good texts over its rate
+in bad ones, and a linear hinge-loss model is fitted on these by dual coordinate
+descent.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm.words import SpanHasher, Texts, mix, sliced, split_texts
 
-FEATURE_BITS = 18
+# The upper half of the features are words, the lower half n-grams of forms.
+FEATURE_BITS = 19
 MAX_NGRAM = 3
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
@@ -33,7 +35,7 @@ _SAME_AS_BEFORE = np.uint64(0x5851F42D4C957F2D)
 
 
 def form_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, n-gram) pairs as two arrays, ordered by text; n-grams are FEATURE_BITS wide."""
+    """Distinct (text, feature) pairs of words and n-grams as two arrays, ordered by text; features are FEATURE_BITS wide."""
     forms = _FORM[texts.data]
     keep = np.ones(len(forms), dtype=bool)
     keep[1:] = forms[1:] != forms[:-1]
@@ -42,17 +44,18 @@ def form_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum(keep, out=place[1:])
     units = SpanHasher(forms[keep])(place[texts.starts], place[texts.ends])
     owner = texts.owner
-    words = texts.hasher()(texts.starts, texts.ends)
+    words = texts.hasher(lower=True)(texts.starts, texts.ends)
     same = np.zeros(len(words), dtype=bool)
     same[1:] = (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])
     units[same] = _SAME_AS_BEFORE
-    found, grams = [], units
+    shift = np.uint64(65 - FEATURE_BITS)
+    pair = lambda owner, features: owner.astype(np.uint64) << np.uint64(FEATURE_BITS) | features
+    found, grams = [pair(owner, mix(words) >> shift | np.uint64(2 ** (FEATURE_BITS - 1)))], units
     for size in range(1, MAX_NGRAM + 1):
         if size > 1:
             grams = mix(grams[:-1] * np.uint64(3) + units[size - 1 :])
         inside = owner[: len(grams)] == owner[size - 1 :]
-        features = grams[inside] >> np.uint64(64 - FEATURE_BITS)
-        found.append(owner[: len(grams)][inside].astype(np.uint64) << np.uint64(FEATURE_BITS) | features)
+        found.append(pair(owner[: len(grams)][inside], grams[inside] >> shift))
         if len(grams) < 2:
             break
     pairs = np.unique(np.concatenate(found)).astype(np.int64)
@@ -123,11 +126,11 @@ def fit_rows(rows: list[np.ndarray], good: np.ndarray, cost: float = 0.1, rounds
     if not len(rows) or good.all() or not good.any():
         share = (good.sum() + 1) / (len(rows) + 2)
         return QualityModel(np.zeros(2**FEATURE_BITS), 0.0, 0.0, float(np.log(share / (1 - share))))
-    ratios = _log_count_ratios(rows, good)
     labels = np.where(good, 1.0, -1.0)
-    # Every fifth row sets the probability scale, so that it is not read off fitted rows.
+    # Every fifth row sets the probability scale only, so that it is read off rows the model has not seen.
     aside = np.arange(len(rows)) % 5 == 4
     fitted = [r for r, out in zip(rows, aside) if not out]
+    ratios = _log_count_ratios(fitted, good[~aside])
     weights, bias = _fit_hinge(fitted, ratios, labels[~aside], cost, rounds)
     weights *= ratios
     margins = np.array([weights[r].sum() for r in rows]) + bias

@@ -3,7 +3,9 @@
 The suffixes of every text are sorted by prefix doubling, many texts at a
 time.  Neighbours in the sorted order share the longest common prefixes, and
 each prefix of at least ``min_words`` words is a maximal repeated passage.  The
-union of all its occurrences gives the share of the text that is repeated.
+union of all its occurrences gives the share of the text that is repeated.  Short
+repeats are common in lists and set phrases; whole passages that come again are
+not, so these have a stricter limit.
 """
 
 from collections.abc import Iterator
@@ -17,13 +19,14 @@ from farelake.llm.words import Texts, mix, sliced, split_texts, sum_by_text
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MAX_COVERED_SHARE = 0.3
+PASSAGE_WORDS = 30
+MAX_PASSAGE_SHARE = 0.2
 MAX_LONGEST_REPEAT = 100
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
-_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat")
+_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat", "n_passage_words")
 
 
 def _group_heads(keys: np.ndarray) -> np.ndarray:
@@ -88,21 +91,25 @@ def longest_common_prefixes(order: np.ndarray, levels: list[np.ndarray], at_leas
     return longest
 
 
-def repeated_words(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: words inside repeated passages of ``min_words`` or more, and the longest passage."""
+def _covered_words(longest: np.ndarray, at_least: int, bounds: np.ndarray) -> np.ndarray:
+    """Per text, the words in the union of all repeats of ``at_least`` words or more."""
+    found = np.flatnonzero(longest >= at_least)
+    edges = np.zeros(len(longest) + 1, dtype=np.int64)
+    np.add.at(edges, found, 1)
+    np.add.at(edges, found + longest[found], -1)
+    return sum_by_text(np.cumsum(edges[:-1]) > 0, bounds)
+
+
+def repeated_words(texts: Texts, min_words: int, passage_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: words inside repeats of ``min_words`` or more, the longest repeat, and words inside repeated passages."""
     owner = texts.owner
     words = texts.hasher()(texts.starts, texts.ends)
     symbols = mix(words + owner.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
     order, levels = suffix_order(symbols, texts.bounds[1:][owner])
     longest = longest_common_prefixes(order, levels, min_words)
-    found = np.flatnonzero(longest)
-    edges = np.zeros(len(words) + 1, dtype=np.int64)
-    np.add.at(edges, found, 1)
-    np.add.at(edges, found + longest[found], -1)
-    covered = np.cumsum(edges[:-1]) > 0
     most = np.zeros(len(texts.bounds) - 1, dtype=np.int64)
-    np.maximum.at(most, owner[found], longest[found])
-    return sum_by_text(covered, texts.bounds), most
+    np.maximum.at(most, owner, longest)
+    return _covered_words(longest, min_words, texts.bounds), most, _covered_words(longest, passage_words, texts.bounds)
 
 
 def duplicate_lines(texts: Texts) -> np.ndarray:
@@ -122,15 +129,15 @@ def duplicate_lines(texts: Texts) -> np.ndarray:
     return np.bincount(owner, minlength=size) - np.bincount(distinct, minlength=size)
 
 
-def _measures(texts: Texts, window: int) -> list[np.ndarray]:
-    repeated, longest = repeated_words(texts, window)
+def _measures(texts: Texts, window: int, passage_words: int) -> list[np.ndarray]:
+    repeated, longest, in_passages = repeated_words(texts, window, max(window, passage_words))
     # Bytes of the form 10xxxxxx continue a character that an earlier byte began.
     begins = (texts.data & 0xC0) != 0x80
     sums = np.zeros(len(begins) + 1, dtype=np.int64)
     np.cumsum(begins, out=sums[1:])
     letters = sum_by_text(sums[texts.ends] - sums[texts.starts], texts.bounds)
     symbols = sum_by_text(_SYMBOLS[texts.data], texts.offsets)
-    return [texts.counts, letters, symbols, duplicate_lines(texts), repeated, longest]
+    return [texts.counts, letters, symbols, duplicate_lines(texts), repeated, longest, in_passages]
 
 
 def judge_repetition(
@@ -139,7 +146,8 @@ def judge_repetition(
     window: int = WINDOW_WORDS,
     min_words: int = MIN_WORDS,
     max_repeated_percent: int = MAX_REPEATED_PERCENT,
-    max_covered_share: float = MAX_COVERED_SHARE,
+    passage_words: int = PASSAGE_WORDS,
+    max_passage_share: float = MAX_PASSAGE_SHARE,
     max_longest_repeat: int = MAX_LONGEST_REPEAT,
 ) -> DataFrame:
     """``docs`` with repetition measures and verdicts appended; every row stays.
@@ -147,8 +155,8 @@ def judge_repetition(
     A text fails the base rules with fewer than ``min_words`` words or more
     than ``max_repeated_percent`` percent of them in windows of ``window``
     words that occur again.  It is kept if it passes these, its repeated
-    passages cover at most ``max_covered_share`` of its words and none is
-    longer than ``max_longest_repeat`` words.  A null or empty text has no
+    passages of ``passage_words`` words or more cover at most ``max_passage_share``
+    of its words and none is longer than ``max_longest_repeat`` words.  A null or empty text has no
     words, so it fails.  Columns of ``docs`` named like a result column are
     replaced.  One narrow pass; nothing is shuffled.
     """
@@ -162,10 +170,10 @@ def judge_repetition(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, text):
-            columns = _measures(split_texts(batch.column(text)), window)
-            words, repeated, longest = columns[0], columns[4], columns[5]
+            columns = _measures(split_texts(batch.column(text)), window, passage_words)
+            words, repeated, longest, in_passages = columns[0], columns[4], columns[5], columns[6]
             failed = (words < min_words) | (100 * repeated > max_repeated_percent * words)
-            kept = ~failed & (repeated <= max_covered_share * words) & (longest <= max_longest_repeat)
+            kept = ~failed & (in_passages <= max_passage_share * words) & (longest <= max_longest_repeat)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(c, pa.int64()) for c in columns), pa.array(failed), pa.array(kept)],
                 names=[*batch.schema.names, *added],

@@ -29,13 +29,16 @@ def component_ids(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, in
 
 
 def repetition(text: str | None) -> tuple[int, ...]:
-    """Words, letters, symbols, repeated lines, words in repeated windows and longest repeat."""
+    """Words, letters, symbols, repeated lines, words in repeated windows, longest repeat, words in repeated passages."""
     words = (text or "").encode().split()
     count = len(words)
-    windows = defaultdict(list)
-    for i in range(count - 7):
-        windows[tuple(words[i : i + 8])].append(i)
-    covered = {i + k for at in windows.values() if len(at) > 1 for i in at for k in range(8)}
+
+    def covered(size):
+        windows = defaultdict(list)
+        for i in range(count - size + 1):
+            windows[tuple(words[i : i + size])].append(i)
+        return len({i + k for at in windows.values() if len(at) > 1 for i in at for k in range(size)})
+
     longest = 0
     for i in range(count):
         for j in range(i + 1, count):
@@ -46,7 +49,7 @@ def repetition(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
     letters = sum(len(w.decode()) for w in words)
     symbols = sum((text or "").count(s) for s in "#*$%&|<>")
-    return count, letters, symbols, len(lines) - len(set(lines)), len(covered), longest if longest >= 8 else 0
+    return count, letters, symbols, len(lines) - len(set(lines)), covered(8), longest if longest >= 8 else 0, covered(30)
 
 
 def neighbours(ids: np.ndarray, vectors: np.ndarray, query: int, count: int) -> list[int]:
