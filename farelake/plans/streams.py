@@ -13,6 +13,14 @@ from farelake.streaming import curation, landing
 from farelake.streaming import reports as live
 
 
+# Bounds the paths that one micro-batch holds, without a micro-batch for every file of a large drop.
+FILES_PER_BATCH = 100
+
+
+def _entries(*tables: str) -> list[str]:
+    return [f"{name}.parquet" for name in tables]
+
+
 def _report(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
     folder = fresh_folder(spark, f"stream-{report}")
     return live.run_report(
@@ -40,17 +48,24 @@ def stream_out_of_period_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return _report(spark, tables_dir, "out_of_period_counts")
 
 
+def _curate_across_stop(spark: SparkSession, tables_dir: str, folder: str, table: str | None = None) -> None:
+    """Curate both drops; the first run ends after the older one, the second carries on from its checkpoint."""
+    for drops in (_entries(LEGACY_DROP), _entries(LEGACY_DROP, CURRENT_DROP)):
+        curation.stream_curate_trips(
+            spark,
+            tables_dir,
+            f"{folder}/curated",
+            f"{folder}/checkpoint",
+            max_files_per_trigger=FILES_PER_BATCH,
+            table=table,
+            drops=drops,
+        )
+
+
 def stream_curate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both drops curated file by file as a stream, appended to a partitioned table."""
+    """Both drops curated as a stream across a stop, appended to a partitioned table."""
     folder = fresh_folder(spark, "stream-curate")
-    curation.stream_curate_trips(
-        spark,
-        tables_dir,
-        f"{folder}/curated",
-        f"{folder}/checkpoint",
-        file_glob=f"{{{CURRENT_DROP},{LEGACY_DROP}}}.parquet",
-        max_files_per_trigger=1,
-    )
+    _curate_across_stop(spark, tables_dir, folder)
     return curation.read_stream_curated(spark, f"{folder}/curated")
 
 

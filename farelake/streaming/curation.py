@@ -10,6 +10,8 @@ failure rewrites the same rows instead of adding them again: each file is
 curated exactly once across stops and restarts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,13 +55,17 @@ def stream_curate_trips(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     table: str | None = None,
+    drops: Sequence[str] = (),
 ) -> None:
     """Curate every raw file not yet processed, then return (or keep going with ``trigger``).
 
+    ``drops`` names the entries of the raw zone to follow, each a file or a folder of files; by default
+    all files directly in it.
+
     With ``table`` the trips are published under that name, which is declared
     if absent and gets the new rows after every micro-batch.
     """
-    files = path_stream(spark, raw_dir, file_glob, max_files_per_trigger)
+    files = path_stream(spark, raw_dir, file_glob, max_files_per_trigger, drops)
     run(start(files, checkpoint, curate_batch(curated_path, table), "append", trigger))
 
 

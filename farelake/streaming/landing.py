@@ -1,5 +1,7 @@
 """Landing state and landing work driven by streams of ledger rows and manifest entries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,14 @@ def stream_landing_status(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    ledgers: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the per-URL landing state current as ledger files arrive; returns it."""
-    attempts = file_stream(spark, ledger_dir, LEDGER_SCHEMA, file_glob, max_files_per_trigger)
+    """Keep the per-URL landing state current as ledger files arrive; returns it.
+
+    ``ledgers`` names the entries of the folder to follow, each a file or a folder of files; by default all
+    files directly in it.
+    """
+    attempts = file_stream(spark, ledger_dir, LEDGER_SCHEMA, file_glob, max_files_per_trigger, tables=ledgers)
     run(start(landing_status(attempts), checkpoint, overwrite_result(output_path), "complete", trigger))
     return spark.read.parquet(output_path)
 

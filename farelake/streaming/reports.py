@@ -8,6 +8,8 @@ across stops and restarts.  Nothing is dropped as late: a stray 2008 pickup
 still lands in its own month.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +81,14 @@ def keep_totals(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    drops: Sequence[str] = (),
 ) -> None:
-    """Add every file of ``folder`` not yet counted to the totals, then return (or keep going with ``trigger``)."""
-    files = path_stream(spark, folder, file_glob, max_files_per_trigger)
+    """Add every file of ``folder`` not yet counted to the totals, then return (or keep going with ``trigger``).
+
+    ``drops`` names the entries of the folder to follow, each a file or a folder of files; by default all
+    files directly in it.
+    """
+    files = path_stream(spark, folder, file_glob, max_files_per_trigger, drops)
     run(start(files, checkpoint, total_batch(totals_path), "append", trigger))
 
 
@@ -110,7 +117,8 @@ def run_report(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    drops: Sequence[str] = (),
 ) -> DataFrame:
     """Count the files that arrived since the last run and return one report."""
-    keep_totals(spark, folder, checkpoint, totals_path, file_glob, max_files_per_trigger, trigger)
+    keep_totals(spark, folder, checkpoint, totals_path, file_glob, max_files_per_trigger, trigger, drops)
     return read_report(spark, report, totals_path)

@@ -6,7 +6,7 @@ committed.  The default trigger processes everything available and stops;
 a service passes ``{"processingTime": "1 minute"}`` and keeps it running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,22 +23,35 @@ def file_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Files arriving in ``folder`` (optionally only names matching ``file_glob``) as a stream."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    """Files arriving in ``folder`` (optionally only names matching ``file_glob``) as a stream.
+
+    With ``tables`` only these entries of the folder are followed.  Each may be a single
+    file or a folder that gets files, as Spark writes a table.
+    """
+    # However long ago a file was last changed, it counts when it arrives.
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(literal_path(folder))
+    path = literal_path(folder)
+    if tables:
+        path = f"{path.rstrip('/')}/{{{','.join(map(literal_path, tables))}}}"
+    return reader.load(path)
 
 
 def path_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Paths of the files arriving in ``folder`` as a stream; contents are not read."""
+    """Paths of the files arriving in ``folder``, or in its ``tables``, as a stream; contents are not read."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return file_stream(spark, folder, schema, file_glob, max_files_per_trigger, fmt="binaryFile").select("path")
+    return file_stream(spark, folder, schema, file_glob, max_files_per_trigger, "binaryFile", tables).select("path")
 
 
 def start(

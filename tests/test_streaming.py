@@ -61,6 +61,19 @@ def test_live_reports_read_both_layouts_across_restart(spark, sf0001, scratch):
     assert_same_rows(live.read_all_reports(spark, totals).collect(), duck(sf0001, streams.STREAM_TRIP_REPORTS_SQL))
 
 
+def test_streams_follow_tables_that_are_folders(spark, sf0001, scratch):
+    for name in ("taxi_trips", "taxi_trips_legacy", "landing_ledger"):
+        _arrive(_split(spark, f"{sf0001}/{name}.parquet", f"{scratch}/{name}", 2), f"{scratch}/tables/{name}.parquet")
+    # Last changed long before the older drop, which is read first.
+    for part in os.listdir(f"{scratch}/tables/taxi_trips.parquet"):
+        os.utime(f"{scratch}/tables/taxi_trips.parquet/{part}", (0, 0))
+    expected = {
+        streams.stream_curate_trips: reports.CURATED_SQL,
+    }
+    for query, sql in expected.items():
+        assert_same_rows(query(spark, f"{scratch}/tables").collect(), duck(sf0001, sql))
+
+
 def test_live_table_shows_every_trip_once_after_restart(spark, sf0001):
     assert_same_rows(streams.stream_publish_trips(spark, sf0001).collect(), duck(sf0001, reports.CURATED_SQL))
 
