@@ -72,17 +72,7 @@ def stream_curate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_publish_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both drops published as a table while they arrive, across a stop; read back by name."""
     folder, table = fresh_folder(spark, "stream-publish"), fresh_table_name("live_trips")
-    # The first run ends after the older drop; the second carries on from its checkpoint.
-    for drops in (LEGACY_DROP, f"{{{LEGACY_DROP},{CURRENT_DROP}}}"):
-        curation.stream_curate_trips(
-            spark,
-            tables_dir,
-            f"{folder}/curated",
-            f"{folder}/checkpoint",
-            file_glob=f"{drops}.parquet",
-            max_files_per_trigger=1,
-            table=table,
-        )
+    _curate_across_stop(spark, tables_dir, folder, table)
     return spark.table(table).select(*CURATED_SCHEMA.fieldNames())
 
 
