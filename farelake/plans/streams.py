@@ -77,16 +77,17 @@ def stream_publish_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monthly, hourly and out-of-period reports over both drops, kept file by file."""
+    """The monthly, hourly and out-of-period reports over both drops, kept across a stop."""
     folder = fresh_folder(spark, "stream-reports")
-    live.keep_totals(
-        spark,
-        tables_dir,
-        f"{folder}/checkpoint",
-        f"{folder}/totals",
-        file_glob=f"{{{CURRENT_DROP},{LEGACY_DROP}}}.parquet",
-        max_files_per_trigger=1,
-    )
+    for drops in (_entries(LEGACY_DROP), _entries(LEGACY_DROP, CURRENT_DROP)):
+        live.keep_totals(
+            spark,
+            tables_dir,
+            f"{folder}/checkpoint",
+            f"{folder}/totals",
+            max_files_per_trigger=FILES_PER_BATCH,
+            drops=drops,
+        )
     return live.read_all_reports(spark, f"{folder}/totals")
 
 

@@ -70,6 +70,7 @@ def test_streams_follow_tables_that_are_folders(spark, sf0001, scratch):
     expected = {
         streams.stream_curate_trips: reports.CURATED_SQL,
         streams.stream_publish_trips: reports.CURATED_SQL,
+        streams.stream_trip_reports: streams.STREAM_TRIP_REPORTS_SQL,
     }
     for query, sql in expected.items():
         assert_same_rows(query(spark, f"{scratch}/tables").collect(), duck(sf0001, sql))
