@@ -95,7 +95,7 @@ def stream_landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current landing state per URL, kept as ledger rows stream in."""
     folder = fresh_folder(spark, "stream-ledger")
     return landing.stream_landing_status(
-        spark, tables_dir, f"{folder}/checkpoint", f"{folder}/result", file_glob=f"{LEDGER}.parquet"
+        spark, tables_dir, f"{folder}/checkpoint", f"{folder}/result", ledgers=_entries(LEDGER)
     )
 
 
