@@ -12,7 +12,6 @@ from farelake.schema import CURATED_SCHEMA
 from farelake.streaming import curation, landing
 from farelake.streaming import reports as live
 
-
 # Bounds the paths that one micro-batch holds, without a micro-batch for every file of a large drop.
 FILES_PER_BATCH = 100
 
@@ -29,7 +28,8 @@ def _report(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
         tables_dir,
         f"{folder}/checkpoint",
         f"{folder}/totals",
-        file_glob=f"{CURRENT_DROP}.parquet",
+        max_files_per_trigger=FILES_PER_BATCH,
+        drops=_entries(CURRENT_DROP),
     )
 
 
