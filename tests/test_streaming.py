@@ -72,6 +72,7 @@ def test_streams_follow_tables_that_are_folders(spark, sf0001, scratch):
         streams.stream_publish_trips: reports.CURATED_SQL,
         streams.stream_trip_reports: streams.STREAM_TRIP_REPORTS_SQL,
         streams.stream_hourly_avg_passengers: streams.STREAM_HOURLY_AVG_PASSENGERS_SQL,
+        streams.stream_monthly_avg_amount: streams.STREAM_MONTHLY_AVG_AMOUNT_SQL,
         streams.stream_landing_status: streams.STREAM_LANDING_STATUS_SQL,
     }
     for query, sql in expected.items():
