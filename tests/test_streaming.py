@@ -73,6 +73,7 @@ def test_streams_follow_tables_that_are_folders(spark, sf0001, scratch):
         streams.stream_trip_reports: streams.STREAM_TRIP_REPORTS_SQL,
         streams.stream_hourly_avg_passengers: streams.STREAM_HOURLY_AVG_PASSENGERS_SQL,
         streams.stream_monthly_avg_amount: streams.STREAM_MONTHLY_AVG_AMOUNT_SQL,
+        streams.stream_out_of_period_counts: streams.STREAM_OUT_OF_PERIOD_COUNTS_SQL,
         streams.stream_landing_status: streams.STREAM_LANDING_STATUS_SQL,
     }
     for query, sql in expected.items():
