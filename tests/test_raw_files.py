@@ -1,6 +1,7 @@
 """The raw-zone reader over drifting layouts, with footers read on the driver or by executors."""
 
 import os
+import shutil
 from datetime import datetime
 
 import pyarrow as pa
@@ -143,3 +144,19 @@ def test_footers_are_read_again_only_after_a_change(spark, sf0001, scratch, monk
         target.write(source.read())
     assert read_unified(spark, f"{scratch}/raw").count() >= spark.read.parquet(legacy).count()
     assert [raw_files.path_part(path) for path in asked] == [changed]
+
+
+def test_a_folder_of_many_files_is_not_listed_file_by_file(spark, sf0001, scratch):
+    for number in range(70):
+        shutil.copy(f"{sf0001}/taxi_trips_legacy.parquet", f"{scratch}/{number}.parquet")
+    paths = raw_files.list_parquet_files(spark, scratch)
+    spark.sparkContext.setJobGroup(scratch, "read layouts")
+    try:
+        layouts = raw_files.schema_groups(spark, paths)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(layout.paths) for layout in layouts] == [70]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(scratch) for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))]
+    assert tasks and max(tasks) < 70
