@@ -160,3 +160,20 @@ def test_a_folder_of_many_files_is_not_listed_file_by_file(spark, sf0001, scratc
     stages = [stage for job in tracker.getJobIdsForGroup(scratch) for stage in tracker.getJobInfo(job).stageIds]
     tasks = [info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))]
     assert tasks and max(tasks) < 70
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, scratch):
+    _drifted_folder(f"{scratch}/raw")
+    for copy in range(40):
+        shutil.copy(f"{scratch}/raw/trips_2023-04.parquet", f"{scratch}/raw/copy-{copy}.parquet")
+    context, settings = spark.sparkContext, spark.conf.getAll
+    context.setJobGroup("look-up", "read many files")
+    try:
+        trips = read_unified(spark, f"{scratch}/raw")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.conf.getAll == settings
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("look-up") for stage in status.getJobInfo(job).stageIds]
+    assert 1 < max(status.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert trips.count() == 46
