@@ -48,6 +48,28 @@ def test_components_equal_a_plain_search(spark):
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint").repartition(9)).collect()
     assert len(got) == len(root) and {r.node: r.root for r in got} == root
 
+    # More links than a task may hold are connected in turns.
+    for links_a_task in (40, 200):
+        turns = connected_components(spark.createDataFrame(links, "a bigint, b bigint").repartition(9), links_a_task)
+        assert sorted(turns.collect()) == sorted(got)
+
+
+def test_few_links_take_few_tasks_however_many_partitions_hold_them(spark):
+    # A chain in no order, each link in a partition of its own.
+    nodes = random.Random(3).sample(range(10**6), 120)
+    links = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a bigint, b bigint").repartition(120)
+    context = spark.sparkContext
+    context.setJobGroup("few links", "")
+    try:
+        got = connected_components(links).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.node: r.root for r in got} == dict.fromkeys(nodes, min(nodes))
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("few links") for stage in tracker.getJobInfo(job).stageIds}
+    ran = [info.numCompletedTasks for stage in stages if (info := tracker.getStageInfo(stage))]
+    assert 120 < sum(ran) < 4 * 120
+
 
 def test_one_blocked_page_does_not_block_its_host(spark):
     rules = [UrlRule("allow", "good.test", "/a"), UrlRule("block", "good.test", "/b"), UrlRule("block", "bad.test", "/b")]
